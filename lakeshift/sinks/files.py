@@ -46,7 +46,8 @@ def format_options(fmt: str, codec: str) -> dict[str, str]:
         opts.update(PARQUET_LAYOUT)
     elif fmt == "csv":
         opts.update(header="false", quote='"', escape='"', timestampNTZFormat=NTZ_TEXT,
-                    timestampFormat=NTZ_TEXT, lineSep="\n")
+                    timestampFormat=NTZ_TEXT, lineSep="\n",
+                    ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     elif fmt == "json":
         opts.update(timestampNTZFormat=NTZ_ISO, timestampFormat=NTZ_ISO)
     return opts
