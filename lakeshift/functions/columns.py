@@ -40,7 +40,9 @@ def quantize_decimal(text: Column, precision: int, scale: int) -> Column:
     gives ``2.68`` and ``2.665`` gives ``2.66``.
     """
     exact = F.trim(text).cast(DecimalType(38, min(max(scale + 10, 18), 37)))
-    return F.bround(exact, scale).cast(DecimalType(precision, scale))
+    out = F.bround(exact, scale).cast(DecimalType(precision, scale))
+    overflow = F.raise_error(F.concat(F.lit(f"value does not fit decimal({precision},{scale}): "), text))
+    return F.when(exact.isNotNull() & out.isNull(), overflow.cast(DecimalType(precision, scale))).otherwise(out)
 
 
 def parse_type(name: str) -> DataType | str:
