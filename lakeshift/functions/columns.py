@@ -55,16 +55,14 @@ def parse_type(name: str) -> DataType | str:
     return aliases.get(name.strip().lower(), name.strip().lower())
 
 
-def cast_by_position(df: DataFrame, types: Sequence[str]) -> DataFrame:
-    """Cast the i-th column to the i-th type; columns past the list stay as they are.
+def typed_columns(names: Sequence[str], types: Sequence[str]) -> list[Column]:
+    """Cast the i-th named column to the i-th type; names past the list stay as they are.
 
     Decimal types round half to even from the text (see ``quantize_decimal``);
     empty text becomes NULL for every non-string type.
     """
-    if len(types) > len(df.columns):
-        raise ValueError(f"{len(types)} types for {len(df.columns)} columns")
     out = []
-    for i, name in enumerate(df.columns):
+    for i, name in enumerate(names):
         c = F.col(f"`{name}`")
         if i >= len(types):
             out.append(c)
@@ -78,7 +76,14 @@ def cast_by_position(df: DataFrame, types: Sequence[str]) -> DataFrame:
             out.append(quantize_decimal(text, t.precision, t.scale).alias(name))
         else:
             out.append(F.trim(text).cast(t).alias(name))
-    return df.select(*out)
+    return out
+
+
+def cast_by_position(df: DataFrame, types: Sequence[str]) -> DataFrame:
+    """Cast the i-th column of ``df`` to the i-th type (see ``typed_columns``)."""
+    if len(types) > len(df.columns):
+        raise ValueError(f"{len(types)} types for {len(df.columns)} columns")
+    return df.select(*typed_columns(df.columns, types))
 
 
 def null_fallback(primary: str, fallback: str) -> Column:

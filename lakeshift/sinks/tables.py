@@ -133,7 +133,10 @@ def write_partitions(
         .parquet(path)
     )
     got = obs.get
-    written = sorted(tuple(r) for r in got["parts"])
+    written = sorted(tuple(r) for r in got["parts"] if None not in tuple(r))
+    if len(written) != len(got["parts"]):
+        raise ValueError(f"{table}: partition columns {list(partition_by)} hold NULL; "
+                         "derive a non-NULL partition value before writing")
     add_partitions(spark, table, partition_by, written)
     dropped: list[Spec] = []
     if replace is not None:
