@@ -31,9 +31,19 @@ def effective() -> Column:
     return null_fallback("updated_at", "created_at")
 
 
-def latest_first() -> list[Column]:
-    """Greatest effective time, then the greater amount (NULL lowest)."""
-    return [F.col("_t").desc_nulls_last(), F.col("adjustment_amount").desc_nulls_last()]
+def latest_first(t: str = "_t") -> list[Column]:
+    """Greatest effective time ``t``, then the greater amount (NULL lowest).
+
+    Versions still tied are ordered by user, creation time and update time, so
+    the pick is the same whatever order rows arrive in.
+    """
+    return [
+        F.col(t).desc_nulls_last(),
+        F.col("adjustment_amount").desc_nulls_last(),
+        F.col("user_id").asc_nulls_last(),
+        F.col("created_at").desc_nulls_last(),
+        F.col("updated_at").desc_nulls_last(),
+    ]
 
 
 def captured(source: DataFrame, days: Sequence[str]) -> DataFrame:
@@ -71,11 +81,13 @@ def capture_runs(spark: SparkSession, t: KeyedTable, source: DataFrame, runs: Se
     """Apply daily capture runs as one upsert.
 
     A later run only brings later effective times, so reducing the runs'
-    union to the latest version per key equals running them in order.
+    union to the latest version per key equals running them in order. The key
+    is table-wide: a version whose creation date differs from the stored one
+    moves the row to its own partition.
     """
     batch = latest_per_key(captured(source, runs), ["adjustment_id"], latest_first())
-    order = [F.col("updated_at").desc_nulls_last(), F.col("adjustment_amount").desc_nulls_last()]
-    return upsert(spark, t, shape_captured(batch), order).write.rows
+    order = latest_first("updated_at")
+    return upsert(spark, t, shape_captured(batch), order, newest_wins=True, table_wide_key=True).write.rows
 
 
 def change_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +107,9 @@ SELECT strftime(created_at, '%Y') AS year, strftime(created_at, '%m') AS month,
        adjustment_amount, user_id, created_at, t AS updated_at
 FROM (SELECT *, coalesce(updated_at, created_at) AS t FROM adjustment_cash)
 WHERE t >= TIMESTAMP '{first} 00:00:00' AND t < TIMESTAMP '{last_exclusive} 00:00:00'
-QUALIFY row_number() OVER (PARTITION BY adjustment_id, CAST(created_at AS DATE)
-        ORDER BY t DESC, adjustment_amount DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (PARTITION BY adjustment_id
+        ORDER BY t DESC, adjustment_amount DESC NULLS LAST, user_id ASC NULLS LAST,
+                 created_at DESC, updated_at DESC NULLS LAST) = 1
 """
 
 
@@ -139,5 +152,6 @@ def unpartitioned_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 UNPARTITIONED_UPSERT_SQL = """
 SELECT adjustment_id, adjustment_amount, user_id, created_at, updated_at FROM adjustment_cash
 QUALIFY row_number() OVER (PARTITION BY adjustment_id
-        ORDER BY coalesce(updated_at, created_at) DESC, adjustment_amount DESC NULLS LAST) = 1
+        ORDER BY coalesce(updated_at, created_at) DESC, adjustment_amount DESC NULLS LAST,
+                 user_id ASC NULLS LAST, created_at DESC, updated_at DESC NULLS LAST) = 1
 """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions import time as T
 from lakeshift.functions.columns import wide_integer
-from lakeshift.operators.history import CHARGE_MODEL, change_history, reduce_per_key
+from lakeshift.operators.history import CHARGE_MODEL, calendar_counts, change_history, reduce_per_key
 from lakeshift.operators.keyed import latest_per_key
 from lakeshift.operators.upsert import KeyedTable, delete_keys, merge
 from lakeshift.plans.charge_reports import merged_history_sql
@@ -233,14 +233,24 @@ def history_table(ws: Workspace) -> KeyedTable:
                       ("charge_no",), ("in_date",))
 
 
-def merge_history_runs(spark: SparkSession, data_dir: str, t: KeyedTable, runs: Sequence[str]) -> int:
+def merge_history_runs(spark: SparkSession, data_dir: str, t: KeyedTable, runs: Sequence[str],
+                       skip_failed: bool = False) -> int | tuple[int, list[str]]:
     """Merge the reduced histories of ``runs`` (in order) into ``t`` with one merge.
 
     Sequential whole-row merges compose: the final row of a key is the reduced
     row of the last run that touched it, so a chunk keeps, per key, the row of
     its latest run and merges once. The table must keep unique, non-NULL keys.
+
+    A run date listed twice in the calendar fails. Alone it raises; with
+    ``skip_failed`` (a backfill) it is left out of the chunk, changes nothing,
+    and is returned as failed.
     """
     cal = read_table(spark, data_dir, "day_calendar")
+    failed: list[str] = []
+    if skip_failed:
+        counts = calendar_counts(cal, runs)
+        failed = [r for r in runs if counts.get(r, 0) > 1]
+        runs = [r for r in runs if r not in failed]
     hist = change_history(read_table(spark, data_dir, "store_charge"),
                           read_table(spark, data_dir, "charge_history"), cal, runs, with_tiebreak=True)
     reduced = reduce_per_key(hist)
@@ -249,7 +259,7 @@ def merge_history_runs(spark: SparkSession, data_dir: str, t: KeyedTable, runs:
     batch = last.select(*CHARGE_MODEL.output)
     rep = merge(spark, t, batch)
     check_keys(spark, t)
-    return rep.rows_in
+    return (rep.rows_in, failed) if skip_failed else rep.rows_in
 
 
 def check_keys(spark: SparkSession, t: KeyedTable) -> None:
@@ -266,7 +276,7 @@ def run_history_merges(spark: SparkSession, data_dir: str, ws: Workspace, runs:
                        chunk: int = 1, stop_after: int | None = None) -> list[str]:
     t = history_table(ws)
     return run_in_order(
-        spark, list(runs), lambda part: merge_history_runs(spark, data_dir, t, part),
+        spark, list(runs), lambda part: merge_history_runs(spark, data_dir, t, part, skip_failed=True),
         ws.table("charge_history_daily_progress"), ws.path("charge_history_daily_progress"),
         chunk=chunk, stop_after=stop_after,
     )

@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeshift.functions.columns import typed_columns
-from lakeshift.operators.keyed import latest_per_key
 from lakeshift.operators.upsert import KeyedTable, upsert
 from lakeshift.plans.charge_loads import LOG_PARTITIONS, shape_log
-from lakeshift.plans.order_loads import newest_first, shape_encrypted
+from lakeshift.plans.order_loads import newest_encrypted, newest_first
 from lakeshift.sinks import tables as S
 from lakeshift.sources.files import CSV_READ
 
@@ -65,8 +64,8 @@ def order_stream_upsert(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = latest_per_key(batch.where(F.col("ordered_at").isNotNull()), ["order_id"], newest_first())
-        upsert(spark, table, shape_encrypted(rows, key), newest_first(), newest_wins=True)
+        rows = newest_encrypted(batch.where(F.col("ordered_at").isNotNull()), key)
+        upsert(spark, table, rows, newest_first(with_phone=False), newest_wins=True, table_wide_key=True)
 
     writer = order_stream.writeStream.foreachBatch(apply)
     return _run(writer, checkpoint, available_now)
