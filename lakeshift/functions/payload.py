@@ -53,6 +53,11 @@ def payload_rows(
     return exploded.select(*keep, "row_label", *values), quarantine
 
 
+def _labelled(field: str):
+    """``(row, position) -> (label, value)`` for ``transform``; the label is the position."""
+    return lambda row, pos: F.struct(pos.cast("string"), row[field])
+
+
 def rows_to_column_json(
     df: DataFrame,
     group_by: Sequence[str],
@@ -74,9 +79,7 @@ def rows_to_column_json(
         F.count(F.lit(1)).alias("n_rows"), F.sort_array(F.collect_list(entry)).alias("_rows")
     )
     maps = [
-        F.map_from_entries(
-            F.transform("_rows", lambda x, i, j=j: F.struct(i.cast("string"), x[f"_v{j}"]))
-        ).alias(name)
+        F.map_from_entries(F.transform("_rows", _labelled(f"_v{j}"))).alias(name)
         for j, name in enumerate(values)
     ]
     return grouped.select(*group_by, "n_rows", F.to_json(F.struct(*maps)).alias("doc"))
