@@ -113,6 +113,10 @@ def write_partitions(
     ``replace`` lists partitions the job owns: those among them that receive
     no row are emptied and dropped. ``count_by=(column, values)`` also counts
     rows per listed value of ``column`` during the same write.
+
+    Rows are rebalanced on the partition columns before writing, so each task
+    writes few partitions (not one small file per task and partition); AQE
+    splits a hot partition over several tasks and merges small ones.
     """
     metrics = [
         F.count(F.lit(1)).alias("rows"),
@@ -123,6 +127,8 @@ def write_partitions(
         metrics += [F.count_if(F.col(col) == v).alias(f"n_{i}") for i, v in enumerate(values)]
     obs = Observation("write")
     out = df.observe(obs, *metrics)
+    if partition_by:
+        out = out.hint("rebalance", *partition_by)
     if not table_exists(spark, table):
         create_table(spark, table, path, df, partition_by)
     (
