@@ -125,10 +125,10 @@ def write_partitions(
     if count_by:
         col, values = count_by
         metrics += [F.count_if(F.col(col) == v).alias(f"n_{i}") for i, v in enumerate(values)]
+    # Observe above the rebalance: an empty batch may be planned away below it.
+    out = df.hint("rebalance", *partition_by) if partition_by else df
     obs = Observation("write")
-    out = df.observe(obs, *metrics)
-    if partition_by:
-        out = out.hint("rebalance", *partition_by)
+    out = out.observe(obs, *metrics)
     if not table_exists(spark, table):
         create_table(spark, table, path, df, partition_by)
     (
