@@ -26,6 +26,7 @@ CASES = {
     "change_null_keys": (charge_reports.change_null_keys, charge_reports.CHANGE_NULL_KEYS_SQL),
     "late_partitions": (charge_reports.late_partitions, charge_reports.LATE_PARTITIONS_SQL),
     "state_reconcile": (charge_reports.state_reconcile, charge_reports.STATE_RECONCILE_SQL),
+    "daily_actions": (charge_reports.daily_actions, charge_reports.DAILY_ACTIONS_SQL),
     "window_bounds": (calendar.calendar_window_bounds, calendar.CALENDAR_WINDOW_BOUNDS_SQL),
     "backfill_windows": (calendar.backfill_windows, calendar.BACKFILL_WINDOWS_SQL),
     "missing_time_rows": (order_reports.missing_time_rows, order_reports.MISSING_TIME_ROWS_SQL),
