@@ -1,4 +1,4 @@
-"""Library queries equal their reference SQL, run on DuckDB over the same tables.
+"""Library queries equal the plain SQL stated beside them, run on DuckDB over the same tables.
 
 Run on the smallest scale and on the small tables with NULLs, repeated rows
 and repeated keys.
