@@ -78,6 +78,7 @@ def restate_runs(
     runs: Sequence[str],
     lookback: int = LOOKBACK_DAYS,
     cutoff_hours: int = -4,
+    count_days: bool = False,
 ) -> S.WriteReport:
     """Apply restatement runs ``runs`` (local dates, ascending) in one write.
 
@@ -85,6 +86,9 @@ def restate_runs(
     replaces UTC action days ``R-lookback .. R``. Applying several runs equals
     running them in order: day ``d`` ends up with the rows of the last run whose
     window covers it, so each row is checked against that run's cut-off.
+
+    ``count_days`` also counts the rows written into each window day during
+    the write (one counter per day, evaluated on every row, so only on request).
     """
     runs = sorted(runs)
     first, last = T.day_shift(runs[0], -lookback), runs[-1]
@@ -102,18 +106,19 @@ def restate_runs(
     )
     return S.write_partitions(
         spark, table, path, shape_log(batch), LOG_PARTITIONS,
-        replace=[_day_spec(x) for x in days], count_by=("action_day", days),
+        replace=[_day_spec(x) for x in days], count_by=("action_day", days) if count_days else None,
     )
 
 
 def restate(spark: SparkSession, data_dir: str, ws: Workspace, runs: Sequence[str], chunk: int = 1,
-            stop_after: int | None = None) -> dict[str, S.WriteReport]:
+            stop_after: int | None = None, count_days: bool = False) -> dict[str, S.WriteReport]:
     """Run the restatement for ``runs`` in order into ``ws``'s ``charge_log`` table."""
     log = read_table(spark, data_dir, "charge_history")
     reports: dict[str, S.WriteReport] = {}
 
     def apply(part: list[str]) -> int:
-        rep = restate_runs(spark, ws.table("charge_log"), ws.path("charge_log"), log, part)
+        rep = restate_runs(spark, ws.table("charge_log"), ws.path("charge_log"), log, part,
+                           count_days=count_days)
         reports[part[-1]] = rep
         return rep.rows
 
@@ -174,7 +179,7 @@ FROM pick WHERE logged_at < CAST(run AS TIMESTAMP) - INTERVAL 4 HOUR
 def restate_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the 2024-01-15 restatement wrote into each day partition, counted while writing."""
     ws = new_workspace(spark, "charge_restate_counts")
-    reports = restate(spark, data_dir, ws, ["2024-01-01", "2024-01-15"])
+    reports = restate(spark, data_dir, ws, ["2024-01-01", "2024-01-15"], count_days=True)
     counts = reports["2024-01-15"].per_partition
     rows = [(d, n) for d, n in sorted(counts.items()) if n > 0]
     return spark.createDataFrame(rows, "action_day string, rows_written bigint")
@@ -263,13 +268,16 @@ def merge_history_runs(spark: SparkSession, data_dir: str, t: KeyedTable, runs:
 
 
 def check_keys(spark: SparkSession, t: KeyedTable) -> None:
-    """The unique and not-NULL data tests on the table key; fail the run if either finds rows."""
-    df = spark.table(t.name)
+    """The unique and not-NULL data tests on the table key, in one grouped pass; fail the
+    run if either finds rows."""
     k = t.key[0]
-    nulls = df.where(F.col(k).isNull()).limit(1).count()
-    dups = df.groupBy(k).count().where(F.col("count") > 1).limit(1).count()
-    if nulls or dups:
-        raise ValueError(f"{t.name}: {k} has NULLs ({nulls}) or repeats ({dups})")
+    per_key = spark.table(t.name).groupBy(k).agg(F.count(F.lit(1)).alias("n"))
+    got = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col(k).isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count_if(F.col(k).isNotNull() & (F.col("n") > 1)).alias("dups"),
+    ).first()
+    if got["nulls"] or got["dups"]:
+        raise ValueError(f"{t.name}: {k} has NULLs ({got['nulls']}) or repeats ({got['dups']})")
 
 
 def run_history_merges(spark: SparkSession, data_dir: str, ws: Workspace, runs: Sequence[str],

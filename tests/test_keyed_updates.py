@@ -126,3 +126,17 @@ def test_key_problems_reports_counts(spark):
     assert got == [((False, 0), 1), ((True, 1), 2)]
     with pytest.raises(ValueError):
         require_unique_keys(df, ["id"])
+
+
+def test_key_data_tests_catch_nulls_and_repeats(spark):
+    from lakeshift.plans.charge_loads import check_keys
+
+    t = table(spark, "checked")
+    merge(spark, t, spark.createDataFrame([("d1", 1, "a", 1), ("d1", 2, "b", 1)], SCHEMA))
+    check_keys(spark, t)
+    spark.createDataFrame([(2, "c", 2, "d2")], "id bigint, v string, ts int, day string").write.insertInto(t.name)
+    with pytest.raises(ValueError, match="repeats \\(1\\)"):
+        check_keys(spark, t)
+    spark.createDataFrame([(None, "n", 3, "d3")], "id bigint, v string, ts int, day string").write.insertInto(t.name)
+    with pytest.raises(ValueError, match="NULLs \\(1\\)"):
+        check_keys(spark, t)
