@@ -99,3 +99,37 @@ SELECT substr(d, 1, 4) AS year, substr(d, 6, 2) AS month, d AS adjustment_date,
 FROM base_code JOIN (VALUES ('20240113', '2024-01-13'), ('20240114', '2024-01-14'), ('20240115', '2024-01-15'))
   v(k, d) ON adj_day = k
 """
+
+
+def unloadable_base_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data test: base codes that no day load can ever select, with the reason.
+
+    A day load matches ``adj_day`` against the run date written as
+    ``yyyyMMdd`` exactly, so rows whose ``adj_day`` is NULL, empty, not eight
+    digits (for example ``2023-10-22``) or eight digits that are not a
+    calendar date are silently never loaded. Nothing is trimmed.
+    """
+    codes = read_table(spark, data_dir, "base_code")
+    day = F.col("adj_day")
+    parsed = F.try_to_timestamp(day, F.lit("yyyyMMdd"))
+    real_date = parsed.isNotNull() & (T.compact_day(F.to_date(parsed)) == day)
+    reason = (
+        F.when(day.isNull(), "NULL")
+        .when(day == "", "EMPTY")
+        .when(~day.rlike("^[0-9]{8}$"), "NOT_COMPACT")
+        .when(~real_date, "NOT_A_DATE")
+    )
+    return codes.select("base_code_id", "adj_day", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+UNLOADABLE_BASE_CODES_SQL = """
+SELECT base_code_id, adj_day,
+       CASE WHEN adj_day IS NULL THEN 'NULL'
+            WHEN adj_day = '' THEN 'EMPTY'
+            WHEN NOT regexp_full_match(adj_day, '[0-9]{8}') THEN 'NOT_COMPACT'
+            WHEN try_strptime(adj_day, '%Y%m%d') IS NULL THEN 'NOT_A_DATE'
+       END AS reason
+FROM base_code
+WHERE adj_day IS NULL OR adj_day = '' OR NOT regexp_full_match(adj_day, '[0-9]{8}')
+   OR try_strptime(adj_day, '%Y%m%d') IS NULL
+"""

@@ -53,6 +53,7 @@ CASES = {
     "worker_full_copy": (snapshot_loads.worker_full_copy, snapshot_loads.WORKER_FULL_COPY_SQL),
     "brand_daily_snapshot": (snapshot_loads.brand_daily_snapshot, snapshot_loads.BRAND_DAILY_SNAPSHOT_SQL),
     "base_code_day_load": (snapshot_loads.base_code_day_load, snapshot_loads.BASE_CODE_DAY_LOAD_SQL),
+    "unloadable_base_codes": (snapshot_loads.unloadable_base_codes, snapshot_loads.UNLOADABLE_BASE_CODES_SQL),
     "payload_ingest": (file_loads.payload_ingest, file_loads.PAYLOAD_INGEST_SQL),
 }
 
@@ -63,3 +64,16 @@ def test_query_equals_sql(spark, name, scale):
     query, sql = CASES[name]
     d = data_dir(scale)
     assert_same(query(spark, d), sql, d)
+
+
+def test_unloadable_base_codes_on_built_rows(spark, tmp_path):
+    days = ["20240115", "2024-01-15", "", None, "20230230", " 20240115", "2024011", "20241301", "20240229"]
+    rows = [(i, d, "D1", "HD1", None, None, None) for i, d in enumerate(days)]
+    schema = ("base_code_id bigint, adj_day string, adjustment_day string, order_brand_code string, "
+              "brand_code string, worker_id string, worker_option string")
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "base_code.parquet"))
+    got = snapshot_loads.unloadable_base_codes(spark, str(tmp_path))
+    assert_same(got, snapshot_loads.UNLOADABLE_BASE_CODES_SQL, str(tmp_path))
+    reasons = {r["base_code_id"]: r["reason"] for r in got.collect()}
+    assert reasons == {1: "NOT_COMPACT", 2: "EMPTY", 3: "NULL", 4: "NOT_A_DATE", 5: "NOT_COMPACT",
+                       6: "NOT_COMPACT", 7: "NOT_A_DATE"}
