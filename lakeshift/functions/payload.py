@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift.operators.positions import group_positions
+
 PAYLOAD_SCHEMA = "map<string, map<string, string>>"
 
 
@@ -63,23 +65,53 @@ def rows_to_column_json(
     group_by: Sequence[str],
     order_by: Sequence[str],
     values: Mapping[str, Column],
+    rows_per_document: int | None = None,
 ) -> DataFrame:
-    """One ``{column: {label: value}}`` document per group.
+    """``{column: {label: value}}`` documents, one per group or per bounded part of one.
 
     Rows are labelled ``"0"``, ``"1"``, ... in ascending ``order_by`` order
-    (NULL first). Each group's rows are collected with a partial aggregation
-    and sorted inside the aggregate, so no window sort runs over a hot group;
-    the document itself is one value, so a group must fit in one task.
+    (NULL first). Without ``rows_per_document`` each group is one document:
+    its rows are collected with a partial aggregation and sorted inside the
+    aggregate, so no window sort runs, but the document is one value and the
+    group meets in one task. With ``rows_per_document = n`` positions are
+    computed across tasks (``operators.positions``) and each document holds at
+    most ``n`` rows of a group, keeping the group's labels, so a hot group is
+    never gathered whole; the output then also has ``part`` (0, 1, ...), and
+    reading all parts of a group gives back its rows.
     """
-    entry = F.struct(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
+    if rows_per_document is None:
+        entry = F.struct(
+            *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
+            *[v.alias(f"_v{i}") for i, v in enumerate(values.values())],
+        )
+        grouped = df.groupBy(*group_by).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.sort_array(F.collect_list(entry)).alias("_rows")
+        )
+        maps = [
+            F.map_from_entries(F.transform("_rows", _labelled(f"_v{j}"))).alias(name)
+            for j, name in enumerate(values)
+        ]
+        return grouped.select(*group_by, "n_rows", F.to_json(F.struct(*maps)).alias("doc"))
+
+    if rows_per_document < 1:
+        raise ValueError("rows_per_document must be at least 1")
+    slim = df.select(
+        *group_by, *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
         *[v.alias(f"_v{i}") for i, v in enumerate(values.values())],
     )
-    grouped = df.groupBy(*group_by).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sort_array(F.collect_list(entry)).alias("_rows")
+    placed = group_positions(slim, list(group_by), [f"_o{i}" for i in range(len(order_by))], "_p")
+    entry = F.struct(F.col("_p").cast("string").alias("label"),
+                     *[F.col(f"_v{j}") for j in range(len(values))])
+    parts = placed.groupBy(*group_by, F.floor(F.col("_p") / rows_per_document).alias("part")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.collect_list(entry).alias("_rows")
     )
     maps = [
-        F.map_from_entries(F.transform("_rows", _labelled(f"_v{j}"))).alias(name)
+        F.map_from_entries(F.transform("_rows", _labelled_by_field(f"_v{j}"))).alias(name)
         for j, name in enumerate(values)
     ]
-    return grouped.select(*group_by, "n_rows", F.to_json(F.struct(*maps)).alias("doc"))
+    return parts.select(*group_by, "part", "n_rows", F.to_json(F.struct(*maps)).alias("doc"))
+
+
+def _labelled_by_field(field: str):
+    """``row -> (row.label, row.<field>)`` for ``transform``."""
+    return lambda row: F.struct(row["label"], row[field])

@@ -219,3 +219,35 @@ def test_column_json_round_trips_through_the_payload_reader(spark):
     back, bad = payload_rows(docs, "doc", ["g"], {"id": "bigint", "amount": "decimal(12,2)"})
     assert bad.count() == 0
     assert sorted((r["g"], r["id"], r["amount"]) for r in back.collect()) == sorted(data)
+
+
+def test_bounded_column_json_keeps_group_labels(spark):
+    data = [("A", i, Decimal(i) / 4) for i in (5, 3, 9, 1, 7)] + [("B", 2, None), (None, 4, Decimal("1.00"))]
+    df = spark.createDataFrame(data, "g string, id bigint, amount decimal(12,2)")
+    values = {"id": F.col("id"), "amount": F.col("amount")}
+    whole = {r["g"]: json.loads(r["doc"]) for r in rows_to_column_json(df, ["g"], ["id"], values).collect()}
+    parts = rows_to_column_json(df, ["g"], ["id"], values, rows_per_document=2).collect()
+    assert max(r["n_rows"] for r in parts) <= 2
+    assert sorted((r["g"] or "", r["part"]) for r in parts) == [("", 0), ("A", 0), ("A", 1), ("A", 2), ("B", 0)]
+    joined: dict = {}
+    for r in parts:
+        doc = json.loads(r["doc"])
+        for col, m in doc.items():
+            joined.setdefault(r["g"], {}).setdefault(col, {}).update(m)
+    assert joined == whole
+    assert whole["A"]["id"] == {"0": 1, "1": 3, "2": 5, "3": 7, "4": 9}
+
+
+def test_group_positions_match_a_window_rank(spark):
+    from pyspark.sql import Window
+
+    from lakeshift.operators.positions import group_positions
+
+    # One hot group and many small ones, spread over many tasks.
+    df = spark.range(0, 5000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 97).cast("string")).alias("g"),
+        ((F.col("id") * 7919) % 5003).alias("k"),
+    ).repartition(13)
+    got = group_positions(df, ["g"], ["k"])
+    want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -96,3 +96,16 @@ def test_restate_replay_is_idempotent(spark):
     charge_loads.restate_runs(spark, ws.table("charge_log"), ws.path("charge_log"), log, ["2024-01-15"])
     again = sorted(map(tuple, spark.table(ws.table("charge_log")).collect()), key=str)
     assert first == again
+
+
+def test_bounded_column_json_parts_reassemble_the_documents(spark):
+    d = data_dir("sf0.01")
+    whole = {(r["store_id"], r["order_date"]): json.loads(r["doc"])
+             for r in order_reports.column_json(spark, d).collect()}
+    parts = order_reports.column_json(spark, d, rows_per_document=7).collect()
+    assert max(r["n_rows"] for r in parts) <= 7
+    joined: dict = {}
+    for r in parts:
+        for col, m in json.loads(r["doc"]).items():
+            joined.setdefault((r["store_id"], r["order_date"]), {}).setdefault(col, {}).update(m)
+    assert joined == whole
