@@ -42,10 +42,18 @@ class HistoryStreamTables:
     closed_path: str
 
 
-def _closed_days(spark: SparkSession, t: HistoryStreamTables) -> list[tuple[str, dt.datetime, str]]:
-    if not S.table_exists(spark, t.closed):
-        return []
-    return [tuple(r) for r in spark.table(t.closed).select("day", "clock", "status").collect()]
+def _stream_state(spark: SparkSession, t: HistoryStreamTables):
+    """The stream's clock, its last closed day and its earliest seen day, as one aggregate.
+
+    The record table grows by a row per micro-batch, so it is summarised in
+    Spark and only these three values reach the driver.
+    """
+    seen = F.col("status") == SEEN
+    return spark.table(t.closed).agg(
+        F.max("clock").alias("clock"),
+        F.max(F.when(~seen, F.col("day"))).alias("last_closed"),
+        F.min(F.when(seen, F.col("day"))).alias("first_seen"),
+    ).first()
 
 
 def _record(spark: SparkSession, t: HistoryStreamTables, rows: list[tuple[str, dt.datetime, str]]) -> None:
@@ -81,16 +89,14 @@ def change_history_stream(
         S.write_partitions(spark, tables.log, tables.log_path, seen, [DAY, BATCH])
         _record(spark, tables, [(batch_first.isoformat() if batch_first else None, batch_clock, SEEN)])
 
-        records = _closed_days(spark, tables)
-        clock = max(c for _, c, _ in records)
-        closed = [d for d, _, st in records if st != SEEN]
-        if closed:
-            first = dt.date.fromisoformat(max(closed)) + dt.timedelta(days=1)
+        state = _stream_state(spark, tables)
+        clock = state["clock"]
+        if state["last_closed"]:
+            first = dt.date.fromisoformat(state["last_closed"]) + dt.timedelta(days=1)
+        elif state["first_seen"]:
+            first = dt.date.fromisoformat(state["first_seen"])
         else:
-            starts = [d for d, _, st in records if st == SEEN and d]
-            if not starts:
-                return
-            first = dt.date.fromisoformat(min(starts))
+            return
         last_closable = (clock - dt.timedelta(hours=grace_hours) + dt.timedelta(hours=offset)).date() \
             - dt.timedelta(days=1)
         if first > last_closable:
