@@ -182,6 +182,21 @@ def replace_table(spark: SparkSession, table: str, path: str, df: DataFrame, fil
     return int(obs.get["rows"])
 
 
+def create_table_as(
+    spark: SparkSession, table: str, path: str, df: DataFrame, partition_by: Sequence[str] = (),
+    compression: str = "gzip",
+) -> WriteReport:
+    """Materialise a query as a new ``database.table`` at ``path``, creating the database if
+    needed; an existing table is an error (use ``write_partitions`` or a merge to update it)."""
+    if "." in table:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {q(table.rsplit('.', 1)[0])}")
+    if table_exists(spark, table):
+        raise ValueError(f"table {table} already exists")
+    if partition_by:
+        return write_partitions(spark, table, path, df, partition_by, compression=compression)
+    return WriteReport(replace_table(spark, table, path, df, compression=compression))
+
+
 def add_columns(spark: SparkSession, table: str, columns: Mapping[str, str]) -> None:
     if columns:
         cols = ", ".join(f"{q(c)} {t}" for c, t in columns.items())

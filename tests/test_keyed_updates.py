@@ -140,3 +140,16 @@ def test_key_data_tests_catch_nulls_and_repeats(spark):
     spark.createDataFrame([(None, "n", 3, "d3")], "id bigint, v string, ts int, day string").write.insertInto(t.name)
     with pytest.raises(ValueError, match="NULLs \\(1\\)"):
         check_keys(spark, t)
+
+
+def test_create_table_as_makes_database_and_refuses_existing(spark):
+    from lakeshift.sinks.tables import create_table_as
+
+    ws = new_workspace(spark, "ctas")
+    name = f"{ws.database}_new.orders_by_day"
+    df = spark.createDataFrame([("01", 1, "a", 1), ("02", 2, "b", 1)], "day string, id bigint, v string, ts int")
+    rep = create_table_as(spark, name, ws.path("orders_by_day"), df, ["day"])
+    assert rep.rows == 2 and rep.written == [("01",), ("02",)]
+    assert sorted(r["day"] for r in spark.table(name).collect()) == ["01", "02"]
+    with pytest.raises(ValueError):
+        create_table_as(spark, name, ws.path("orders_by_day"), df, ["day"])
