@@ -9,6 +9,10 @@ of the output table. Closed days are recorded with the clock that closed them,
 so a restart neither repeats nor skips a day; every micro-batch also records
 its latest ``logged_at`` and earliest local day, so no batch rescans the log. A day that the calendar lists
 twice is recorded as rejected and produces no rows; a day it lacks closes empty.
+
+The seen log stays bounded in partitions: once a day closes, day keys that no
+open day can read are no longer appended to, and their per-micro-batch
+partitions are compacted into one per day key.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from lakeshift.streaming.loads import BATCH, _run
 DAY = "_day"
 NO_DAY = "none"
 SEEN = "seen"
+COMPACTED = "compacted"
 
 
 @dataclass(frozen=True)
@@ -65,6 +70,37 @@ def _record(spark: SparkSession, t: HistoryStreamTables, rows: list[tuple[str, d
     df.write.insertInto(t.closed)
 
 
+def _needed_from(state) -> str | None:
+    """The smallest day key an open day can still read: a day's history reads the day keys
+    of that day and the one before, and the first open day follows the last closed one."""
+    return state["last_closed"] if state is not None else None
+
+
+def _compact_seen_log(spark: SparkSession, t: HistoryStreamTables, needed: str | None) -> None:
+    """Merge the per-micro-batch partitions of every day key below ``needed`` into one.
+
+    No open day reads those keys any more, and no later micro-batch adds to them, so
+    each keeps one partition however many micro-batches it arrived in.
+    """
+    if not needed:
+        return
+    layout = [DAY, BATCH]
+    stale = [
+        (d, b) for d, b in S.existing_partitions(spark, t.log, layout)
+        if d != NO_DAY and d < needed and b != COMPACTED
+    ]
+    if not stale:
+        return
+    days = sorted({d for d, _ in stale})
+    owned = stale + [(d, COMPACTED) for d in days]
+    rows = (
+        spark.table(t.log).where(S.partition_predicate(layout, owned))
+        .withColumn(BATCH, F.lit(COMPACTED))
+        .checkpoint(eager=True)
+    )
+    S.write_partitions(spark, t.log, t.log_path, rows, layout, replace=owned)
+
+
 def change_history_stream(
     log_stream: DataFrame,
     current: DataFrame,
@@ -86,6 +122,11 @@ def change_history_stream(
             return
         seen = batch.withColumn(DAY, F.coalesce(F.col(CHARGE_MODEL.action_day), F.lit(NO_DAY)))
         seen = seen.withColumn(BATCH, F.lit(f"{batch_id:012d}"))
+        if S.table_exists(spark, tables.closed):
+            needed = _needed_from(_stream_state(spark, tables))
+            if needed:
+                # Rows of day keys no open day can read are not kept (late rows of closed days).
+                seen = seen.where((F.col(DAY) >= needed) | (F.col(DAY) == NO_DAY))
         S.write_partitions(spark, tables.log, tables.log_path, seen, [DAY, BATCH])
         _record(spark, tables, [(batch_first.isoformat() if batch_first else None, batch_clock, SEEN)])
 
@@ -113,6 +154,7 @@ def change_history_stream(
         status = {d: "rejected" if counts.get(d, 0) > 1 else ("closed" if d in counts else "absent")
                   for d in days}
         _record(spark, tables, [(d, clock, status[d]) for d in days])
+        _compact_seen_log(spark, tables, _needed_from(_stream_state(spark, tables)))
 
     writer = log_stream.writeStream.foreachBatch(apply)
     return _run(writer, checkpoint, available_now)
