@@ -87,6 +87,35 @@ def clear_partitions(spark: SparkSession, table: str, partition_by: Sequence[str
         spark.sql(f"ALTER TABLE {qualified(table)} DROP IF EXISTS PARTITION ({spec})")
 
 
+def clear_prefix(spark: SparkSession, table: str, partition_by: Sequence[str], prefix: Spec) -> None:
+    """Empty and drop, in one statement, every partition whose leading values are ``prefix``.
+
+    A static ``INSERT OVERWRITE`` fixed on the leading partition columns, with
+    the rest dynamic and no rows, removes all partitions under that prefix and
+    drops them from the catalog.
+    """
+    if not 0 < len(prefix) < len(partition_by):
+        raise ValueError("the prefix must fix some, but not all, partition columns")
+    schema = spark.table(table).schema
+    data_cols = [f for f in schema.fields if f.name not in partition_by]
+    rest = list(partition_by)[len(prefix):]
+    nothing = ", ".join(
+        [f"CAST(NULL AS {f.dataType.simpleString()}) AS {q(f.name)}" for f in data_cols]
+        + [f"CAST(NULL AS string) AS {q(c)}" for c in rest]
+    )
+    spec = ", ".join([f"{q(c)} = {lit_sql(v)}" for c, v in zip(partition_by, prefix)] + [q(c) for c in rest])
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode_key)
+    spark.conf.set(mode_key, "STATIC")
+    try:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {qualified(table)} PARTITION ({spec}) "
+            f"SELECT {nothing} FROM VALUES (1) AS v(_x) WHERE false"
+        )
+    finally:
+        spark.conf.set(mode_key, before)
+
+
 def partition_predicate(partition_by: Sequence[str], specs: Iterable[Spec]):
     """A filter on partition columns matching any of ``specs``; it prunes at planning time."""
     pred = F.lit(False)
