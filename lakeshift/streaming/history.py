@@ -27,12 +27,13 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeshift.functions import time as T
 from lakeshift.operators.history import CHARGE_MODEL, calendar_counts, change_history
 from lakeshift.sinks import tables as S
-from lakeshift.streaming.loads import BATCH, _run
+from lakeshift.streaming.loads import BATCH, MERGED, NEW, TIER, _run
 
 DAY = "_day"
 NO_DAY = "none"
 SEEN = "seen"
 COMPACTED = "compacted"
+SEEN_LAYOUT = [DAY, TIER, BATCH]
 
 
 @dataclass(frozen=True)
@@ -79,26 +80,30 @@ def _needed_from(state) -> str | None:
 def _compact_seen_log(spark: SparkSession, t: HistoryStreamTables, needed: str | None) -> None:
     """Merge the per-micro-batch partitions of every day key below ``needed`` into one.
 
-    No open day reads those keys any more, and no later micro-batch adds to them, so
-    each keeps one partition however many micro-batches it arrived in.
+    No open day reads those keys any more and no later micro-batch adds to
+    them, so each is merged once, into a partition of fixed name (a retry
+    rewrites it with the same rows), and its per-batch partitions are then
+    cleared with one statement per day key.
     """
     if not needed:
         return
-    layout = [DAY, BATCH]
-    stale = [
-        (d, b) for d, b in S.existing_partitions(spark, t.log, layout)
-        if d != NO_DAY and d < needed and b != COMPACTED
-    ]
-    if not stale:
+    days = sorted({
+        d for d, tier, _ in S.existing_partitions(spark, t.log, SEEN_LAYOUT)
+        if d != NO_DAY and d < needed and tier == NEW
+    })
+    if not days:
         return
-    days = sorted({d for d, _ in stale})
-    owned = stale + [(d, COMPACTED) for d in days]
     rows = (
-        spark.table(t.log).where(S.partition_predicate(layout, owned))
+        spark.table(t.log)
+        .where(F.col(DAY).isin(days) & (F.col(TIER) == NEW))
+        .withColumn(TIER, F.lit(MERGED))
         .withColumn(BATCH, F.lit(COMPACTED))
         .checkpoint(eager=True)
     )
-    S.write_partitions(spark, t.log, t.log_path, rows, layout, replace=owned)
+    S.write_partitions(spark, t.log, t.log_path, rows, SEEN_LAYOUT)
+    for d in days:
+        S.clear_prefix(spark, t.log, SEEN_LAYOUT, (d, NEW))
+    spark.catalog.refreshTable(t.log)
 
 
 def change_history_stream(
@@ -121,13 +126,13 @@ def change_history_stream(
         if batch_clock is None:
             return
         seen = batch.withColumn(DAY, F.coalesce(F.col(CHARGE_MODEL.action_day), F.lit(NO_DAY)))
-        seen = seen.withColumn(BATCH, F.lit(f"{batch_id:012d}"))
+        seen = seen.withColumn(TIER, F.lit(NEW)).withColumn(BATCH, F.lit(f"{batch_id:012d}"))
         if S.table_exists(spark, tables.closed):
             needed = _needed_from(_stream_state(spark, tables))
             if needed:
                 # Rows of day keys no open day can read are not kept (late rows of closed days).
                 seen = seen.where((F.col(DAY) >= needed) | (F.col(DAY) == NO_DAY))
-        S.write_partitions(spark, tables.log, tables.log_path, seen, [DAY, BATCH])
+        S.write_partitions(spark, tables.log, tables.log_path, seen, SEEN_LAYOUT)
         _record(spark, tables, [(batch_first.isoformat() if batch_first else None, batch_clock, SEEN)])
 
         state = _stream_state(spark, tables)
@@ -147,7 +152,7 @@ def change_history_stream(
         good = [d for d in days if counts.get(d, 0) <= 1]
         keep = [d for d in good if counts.get(d) == 1]
         log = spark.table(tables.log)
-        pruned = log.where(F.col(DAY).between(T.day_shift(days[0], -1), days[-1])).drop(BATCH, DAY)
+        pruned = log.where(F.col(DAY).between(T.day_shift(days[0], -1), days[-1])).drop(BATCH, TIER, DAY)
         history = change_history(current, pruned, calendar, keep)
         S.write_partitions(spark, tables.out, tables.out_path, history, ["in_date"],
                            replace=[(d,) for d in good])
