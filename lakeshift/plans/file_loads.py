@@ -14,7 +14,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeshift.functions.columns import cast_by_position, lower_case_names
 from lakeshift.functions.payload import payload_rows
