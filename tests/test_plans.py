@@ -70,3 +70,19 @@ def test_restated_table_prunes_partitions(spark):
     text = plan(t)
     line = next(x for x in text.splitlines() if "FileScan" in x)
     assert "PartitionFilters: [" in line and "action_day" in line[line.index("PartitionFilters"):]
+
+
+def test_table_wide_key_lookup_prunes_by_key_range(spark):
+    from lakeshift.operators.upsert import BatchFacts, holding_keys
+    from lakeshift.sinks.tables import write_partitions
+
+    ws = new_workspace(spark, "key_range")
+    rows = spark.range(0, 1000).select(F.col("id").alias("k"), (F.col("id") % 7).cast("string").alias("p"))
+    write_partitions(spark, ws.table("t"), ws.path("t"), rows, ["p"])
+    target = spark.table(ws.table("t"))
+    keys = spark.createDataFrame([(10,), (12,)], "k bigint")
+    found = holding_keys(target, keys, ["k"], ["p"], BatchFacts([], 10, 12))
+    assert sorted((r["k"], r["p"]) for r in found.collect()) == [(10, "3"), (12, "5")]
+    scan = next(x for x in plan(found).splitlines() if "FileScan" in x and "PushedFilters" in x)
+    pushed = scan[scan.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(k,10)" in pushed and "LessThanOrEqual(k,12)" in pushed
