@@ -109,3 +109,26 @@ def test_bounded_column_json_parts_reassemble_the_documents(spark):
         for col, m in json.loads(r["doc"]).items():
             joined.setdefault((r["store_id"], r["order_date"]), {}).setdefault(col, {}).update(m)
     assert joined == whole
+
+
+def test_stopped_and_resumed_runs_equal_one_uninterrupted_sequence(spark):
+    d = data_dir("sf0.001")
+    runs = ["2024-01-10", "2024-01-11", "2024-01-12", "2024-01-13"]
+
+    def table_rows(ws):
+        return sorted(map(tuple, spark.table(ws.table("charge_log")).collect()), key=str)
+
+    whole = new_workspace(spark, "runs_whole")
+    charge_loads.restate(spark, d, whole, runs, chunk=2)
+
+    stopped = new_workspace(spark, "runs_stopped")
+    charge_loads.restate(spark, d, stopped, runs, chunk=1, stop_after=3)
+    progress = {r["run"] for r in spark.table(stopped.table("charge_log_progress")).collect()}
+    assert progress == set(runs[:3])
+    charge_loads.restate(spark, d, stopped, runs, chunk=1)
+    assert table_rows(stopped) == table_rows(whole)
+
+    # Repeating the last run changes nothing.
+    log = spark.read.parquet(f"{d}/charge_history.parquet")
+    charge_loads.restate_runs(spark, stopped.table("charge_log"), stopped.path("charge_log"), log, runs[-1:])
+    assert table_rows(stopped) == table_rows(whole)
