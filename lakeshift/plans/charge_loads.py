@@ -251,13 +251,14 @@ def merge_history_runs(spark: SparkSession, data_dir: str, t: KeyedTable, runs:
     and is returned as failed.
     """
     cal = read_table(spark, data_dir, "day_calendar")
+    counts = calendar_counts(cal, runs)
     failed: list[str] = []
     if skip_failed:
-        counts = calendar_counts(cal, runs)
         failed = [r for r in runs if counts.get(r, 0) > 1]
         runs = [r for r in runs if r not in failed]
     hist = change_history(read_table(spark, data_dir, "store_charge"),
-                          read_table(spark, data_dir, "charge_history"), cal, runs, with_tiebreak=True)
+                          read_table(spark, data_dir, "charge_history"), cal, runs, with_tiebreak=True,
+                          calendar_hits=counts)
     reduced = reduce_per_key(hist)
     rank = F.array_position(F.array(*[F.lit(r) for r in runs]), F.col("in_date"))
     last = latest_per_key(reduced.withColumn("_run", rank), ["charge_no"], [F.col("_run").desc()])
