@@ -21,7 +21,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def learn(positive: list, unlabelled: list, prior: float, *, least_rows: int = 4) -> np.ndarray:
-    """Minimise the non-negative positive-unlabelled risk with the sigmoid loss.
+    """Minimise the non-negative positive-unlabelled risk with the logistic loss.
 
     Features must occur in ``least_rows`` positive rows. Without positive or
     unlabelled rows every text scores close to the prior.
@@ -35,12 +35,14 @@ def learn(positive: list, unlabelled: list, prior: float, *, least_rows: int = 4
         return descend(lambda w: np.zeros_like(w), allowed, start=start, steps=0)
 
     def gradient(w: np.ndarray) -> np.ndarray:
-        sp, su = (1 / (1 + np.exp(-np.clip(x.scores(w), -30, 30))) for x in (p, u))
-        dp, du = p.gradient(sp * (1 - sp)) / p.n, u.gradient(su * (1 - su)) / u.n
-        if su.mean() - prior * sp.mean() < 0:  # the corrected risk went below zero: step back
-            return prior * dp - du
-        return du - 2 * prior * dp
-
+        zp, zu = (np.clip(x.scores(w), -30, 30) for x in (p, u))
+        # Slopes and values of log(1 + exp(z)), the loss of calling a row toxic when it is not.
+        dp, du = p.gradient(1 / (1 + np.exp(-zp))) / p.n, u.gradient(1 / (1 + np.exp(-zu))) / u.n
+        if np.log1p(np.exp(zu)).mean() < prior * np.log1p(np.exp(zp)).mean():
+            return prior * dp - du  # the corrected risk fell below zero: step back
+        return du - prior * p_sum
+
+    p_sum = p.gradient(np.ones(p.n)) / p.n
     return descend(gradient, allowed, start=start)
 
 
