@@ -80,13 +80,21 @@ def judge_candidates(found: DataFrame, copied_owners: int = COPIED_OWNERS) -> Da
 
 
 def redact(docs: DataFrame, judged: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every live-looking value replaced by ``mark``; all else is unchanged."""
+    """``docs`` with every live-looking value replaced by ``mark``; a column ``n_chars`` follows the text."""
     live = judged.where("live").groupBy(F.col("doc_id").alias("secret_doc")).agg(
         F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False).alias("secrets"))
     row = docs.select(F.struct("*").alias("d")).join(live, F.col("d.doc_id") == F.col("secret_doc"), "left")
     clean = F.when(F.col("secrets").isNull(), F.col("d.text")).otherwise(F.aggregate(
         "secrets", F.col("d.text"), lambda t, s: F.replace(t, s["value"], F.lit(mark))))
-    return row.select(F.col("d").withField("text", clean).alias("d")).select("d.*")
+    changed = row.select(F.col("d").withField("text", clean).alias("d"))
+    if "n_chars" in docs.columns:  # the stated length follows the text
+        changed = changed.select(F.col("d").withField("n_chars", F.length("d.text").cast("long")).alias("d"))
+    return changed.select("d.*")
+
+
+def redact_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` without live-looking credentials. A document is a repository of its own, its source is the owner."""
+    return redact(docs, judge_candidates(find_candidates(docs, F.col("doc_id"), F.col("source"))))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
