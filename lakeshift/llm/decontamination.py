@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshift.llm.text import TERM, find_all
+from lakeshift.llm.text import terms
 from lakeshift.workspace import read_table, shared_root
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -31,7 +31,7 @@ def phrases(items: DataFrame, words_each: int) -> DataFrame:
     words = F.col("words")
     last = F.greatest(F.size(words) - words_each, F.lit(0))
     return (items.select(F.col("item_id").cast("string").alias("item_id"),
-                         find_all(F.translate("text", UPPER, LOWER), TERM).alias("words"))
+                         terms(F.translate("text", UPPER, LOWER)).alias("words"))
             .where(F.size("words") > 0)
             .select("item_id", F.explode(F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(
                 words, i + 1, F.lit(words_each)))).alias("phrase"))
@@ -40,11 +40,11 @@ def phrases(items: DataFrame, words_each: int) -> DataFrame:
 
 def _anchors(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The two rarest words of every phrase whose words all occur in the corpus."""
-    terms = wanted.select("phrase", F.posexplode(F.transform("phrase", F.lower)).alias("offset", "term"))
-    vocabulary = _small(terms.select("term").distinct())
-    counts = docs.select(F.explode(find_all(F.lower("text"), TERM)).alias("term")).join(
+    wanted_terms = wanted.select("phrase", F.posexplode(F.transform("phrase", F.lower)).alias("offset", "term"))
+    vocabulary = _small(wanted_terms.select("term").distinct())
+    counts = docs.select(F.explode(terms(F.col("text"))).alias("term")).select(F.lower("term").alias("term")).join(
         vocabulary, "term").groupBy("term").count()
-    ranked = terms.join(counts, "term", "left").select(
+    ranked = wanted_terms.join(counts, "term", "left").select(
         "phrase", "term", "offset", F.coalesce("count", F.lit(0)).alias("count"),
         F.row_number().over(Window.partitionBy("phrase").orderBy(F.col("count").asc_nulls_first(), "offset")).alias("rank"),
         F.min(F.coalesce("count", F.lit(0))).over(Window.partitionBy("phrase")).alias("least"))
@@ -60,7 +60,8 @@ def find_passages(docs: DataFrame, wanted: DataFrame, *, slop: int = 0) -> DataF
     """
     shared_root(docs.sparkSession)
     anchors = _anchors(docs, wanted).checkpoint()
-    postings = docs.select("doc_id", F.posexplode(find_all(F.lower("text"), TERM)).alias("position", "term")).join(
+    placed = docs.select("doc_id", F.posexplode(terms(F.col("text"))).alias("position", "term"))
+    postings = placed.withColumn("term", F.lower("term")).join(
         _small(anchors.select("term").distinct()), "term").checkpoint()
     lists = postings.join(_small(anchors), "term").select(
         "doc_id", "phrase", "rank", (F.col("position") - F.col("offset")).alias("start"))
@@ -85,7 +86,7 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, *kept: Column, words_ea
     found = find_passages(docs, wanted).join(_small(wanted), "phrase")
     per_doc = found.groupBy(F.col("doc_id").alias("found_doc")).agg(F.sort_array(F.collect_list(F.struct(
         "start", F.size("phrase").alias("length"), "phrase", "items"))).alias("found"))
-    words = find_all(F.coalesce("text", F.lit("")), TERM)
+    words = terms(F.coalesce("text", F.lit("")))
     rows = docs.select(F.struct(*kept).alias("kept"), "doc_id", "text").join(
         per_doc, F.col("doc_id") == F.col("found_doc"), "left").select("kept", words.alias("words"), "found")
     exact = F.filter("found", lambda m: F.translate(F.array_join(F.slice(

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.llm.text import TERM, find_all
+from lakeshift.llm.text import terms
 from lakeshift.workspace import read_table, shared_root
 
 WORDS = 5
@@ -33,7 +33,7 @@ _DRAWS = 1 << 16
 
 
 def _word_hashes(text: Column) -> Column:
-    return F.transform(find_all(F.lower(F.coalesce(text, F.lit(""))), TERM), lambda w: F.xxhash64(w))
+    return F.transform(terms(F.coalesce(text, F.lit(""))), lambda w: F.xxhash64(F.lower(w)))
 
 
 def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
