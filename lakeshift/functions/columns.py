@@ -30,7 +30,7 @@ def stamp(df: DataFrame, **values: object) -> DataFrame:
 
 def wide_integer(c: Column) -> Column:
     """Cast to ``decimal(38,0)``; fractions round half away from zero."""
-    return F.round(c.cast("decimal(38,6)"), 0).cast("decimal(38,0)")
+    return c.cast("decimal(38,0)")
 
 
 def quantize_decimal(text: Column, precision: int, scale: int) -> Column:
@@ -39,10 +39,14 @@ def quantize_decimal(text: Column, precision: int, scale: int) -> Column:
     Rounding works on the exact text, not on a binary float, so ``2.675``
     gives ``2.68`` and ``2.665`` gives ``2.66``.
     """
-    exact = F.trim(text).cast(DecimalType(38, min(max(scale + 10, 18), 37)))
+    # All digits that the type leaves room for are kept; a non-zero digit beyond them
+    # is carried in the last one, so that it still breaks a tie.
+    digits = min(max(38 - (precision - scale), scale + 1), 38)
+    carried = F.regexp_replace(F.trim(text), rf"^([^.eE]*\.[0-9]{{{digits - 1}}})[0-9]*[1-9][0-9]*$", "${1}1")
+    exact = carried.try_cast(DecimalType(38, digits))
     out = F.bround(exact, scale).cast(DecimalType(precision, scale))
     overflow = F.raise_error(F.concat(F.lit(f"value does not fit decimal({precision},{scale}): "), text))
-    return F.when(exact.isNotNull() & out.isNull(), overflow.cast(DecimalType(precision, scale))).otherwise(out)
+    return F.when(F.trim(text).cast("double").isNotNull() & out.isNull(), overflow.cast(DecimalType(precision, scale))).otherwise(out)
 
 
 def parse_type(name: str) -> DataType | str:

@@ -24,7 +24,8 @@ def parse_payload(body: Column) -> Column:
     Values keep their JSON text (numbers as written, strings unquoted). A body
     that is not such an object (cut off, an array, a scalar) parses to NULL.
     """
-    return F.from_json(body, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(body, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.when(body.rlike(r"\}\s*$"), parsed)  # the parser itself ignores text after the object
 
 
 def payload_rows(
@@ -44,14 +45,16 @@ def payload_rows(
     parsed = df.select(*keep, F.col(body).alias("_body"), parse_payload(F.col(body)).alias("_m"))
     valid = parsed.where(F.col("_m").isNotNull())
     quarantine = parsed.where(F.col("_m").isNull()).select(*keep, F.col("_body").alias(body))
-    labels = F.array_distinct(F.flatten(F.transform(F.map_values("_m"), lambda v: F.map_keys(v))))
+    labels = F.array_distinct(F.flatten(F.transform(F.map_values("_m"), lambda v: F.coalesce(F.map_keys(v), F.array().cast("array<string>")))))
     exploded = valid.select(*keep, "_m", F.explode(labels).alias("row_label"))
-    values = [
-        F.try_element_at(F.try_element_at(F.col("_m"), F.lit(name)), F.col("row_label"))
-        .try_cast(spark_type)
-        .alias(name)
-        for name, spark_type in columns.items()
-    ]
+
+    def value(name: str, spark_type: str) -> Column:
+        text = F.try_element_at(F.try_element_at(F.col("_m"), F.lit(name)), F.col("row_label"))
+        if spark_type in ("int", "bigint", "long"):  # a whole number may be written as 7.0
+            text = F.regexp_replace(text, r"^([+-]?[0-9]+)\.0+$", "$1")
+        return text.try_cast(spark_type).alias(name)
+
+    values = [value(name, spark_type) for name, spark_type in columns.items()]
     return exploded.select(*keep, "row_label", *values), quarantine
 
 

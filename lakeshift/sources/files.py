@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions.columns import lower_case_names
 
-INTEGER_TEXT = r"^[+-]?[0-9]{1,18}$"
+INTEGER_TEXT = r"^[+-]?[0-9]+$"
 CSV_READ = {
     "header": "false", "quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",

@@ -156,7 +156,7 @@ def csv_file_stream(
     )
     marker = root.split(":", 1)[-1].strip("/") + "/"
     path = F.col("_metadata.file_path")
-    key = F.substring(path, F.instr(path, marker) + len(marker), 1 << 20)
+    key = F.substr(path, F.instr(path, marker) + len(marker))
     return raw.select(key.alias("source_key"), *typed_columns(columns, types))
 
 

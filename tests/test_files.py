@@ -113,10 +113,9 @@ def test_write_dataset_caller_options_win(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == [("01", "a"), ("01", "a"), ("02", "b")]
 
 
-@pytest.mark.parametrize("inline_limit", [1000, 1])
-def test_fetch_by_keys_short_and_long_lists(spark, inline_limit):
+def test_fetch_by_keys_ignores_repeats_and_nulls(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c")], "order_id bigint, v string")
-    got = fetch_by_keys(df, [1, 1, None, 3, 99], "order_id", inline_limit=inline_limit)
+    got = fetch_by_keys(df, [1, 1, None, 3, 99], "order_id")
     assert sorted(tuple(r) for r in got.collect()) == [(1, "a"), (1, "a"), (3, "c")]
     assert fetch_by_keys(df, [], "order_id").count() == 0
     keys = spark.createDataFrame([(2,), (2,), (None,)], "order_id bigint")

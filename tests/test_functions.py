@@ -251,3 +251,23 @@ def test_group_positions_match_a_window_rank(spark):
     got = group_positions(df, ["g"], ["k"])
     want = df.withColumn("position", F.row_number().over(Window.partitionBy("g").orderBy("k")) - 1)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_numbers_keep_every_digit(spark):
+    from lakeshift.functions.columns import quantize_decimal, wide_integer
+
+    text = ["0.1250000000000000000001", "0.125", "0.125" + "0" * 40 + "1", "-3.005"]
+    rows = spark.createDataFrame([(t,) for t in text], "t string").select(quantize_decimal(F.col("t"), 12, 2)).collect()
+    assert [str(r[0]) for r in rows] == ["0.13", "0.12", "0.13", "-3.00"]
+    wide = ["1" * 35, "0.4999996", "2.50", "-2.50"]
+    rows = spark.createDataFrame([(t,) for t in wide], "t string").select(wide_integer(F.col("t"))).collect()
+    assert [int(r[0]) for r in rows] == [int("1" * 35), 0, 3, -3]
+
+
+def test_payloads_keep_null_columns_and_whole_numbers(spark):
+    from lakeshift.functions.payload import payload_rows
+
+    bodies = [(1, '{"id": {"0": "7.0"}, "x": null}'), (2, '{"id": {"0": "1"}} stray')]  # made up for the test
+    rows, bad = payload_rows(spark.createDataFrame(bodies, "p bigint, body string"), "body", ["p"], {"id": "bigint"})
+    assert [tuple(r) for r in rows.collect()] == [(1, "0", 7)]
+    assert [r["p"] for r in bad.collect()] == [2]
