@@ -42,7 +42,7 @@ def quantize_decimal(text: Column, precision: int, scale: int) -> Column:
     # All digits that the type leaves room for are kept; a non-zero digit beyond them
     # is carried in the last one, so that it still breaks a tie.
     digits = min(max(38 - (precision - scale), scale + 1), 38)
-    carried = F.regexp_replace(F.trim(text), rf"^([^.eE]*\.[0-9]{{{digits - 1}}})[0-9]*[1-9][0-9]*$", "${1}1")
+    carried = F.replace(F.regexp_replace(F.trim(text), rf"^([^.eE]*\.[0-9]{{{digits - 1}}})[0-9]*[1-9][0-9]*$", "$1@"), F.lit("@"), F.lit("1"))
     exact = carried.try_cast(DecimalType(38, digits))
     out = F.bround(exact, scale).cast(DecimalType(precision, scale))
     overflow = F.raise_error(F.concat(F.lit(f"value does not fit decimal({precision},{scale}): "), text))
