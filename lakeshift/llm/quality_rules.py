@@ -60,7 +60,7 @@ def text_statistics(docs: DataFrame, *kept: Column) -> DataFrame:
     words, windows, placed, starts = (F.col(c) for c in ("words", "windows", "placed", "starts"))
     df = docs.select(F.struct(*kept).alias("kept"), find_all(text, SPACED_WORD).alias("words"),
                      F.filter(F.split(text, "\n"), lambda x: x.rlike(SPACED_WORD)).alias("lines"),
-                     left(r"[^#*$%&|<>]+").alias("n_symbols"), left(r"[^A-Z]+").alias("n_capitals"))
+                     left(f"[^{SYMBOLS}]+").alias("n_symbols"), left(r"[^A-Z]+").alias("n_capitals"))
     names += ["n_symbols", "n_capitals"]
     df = step(df, n_words=F.size(words).cast("long"),
               word_chars=F.length(F.array_join(words, "")).cast("long"),
