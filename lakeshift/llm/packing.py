@@ -10,41 +10,70 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators.positions import group_positions
 from lakeshift.workspace import read_table, shared_root
 
+#: Marks that may follow a word; an apostrophe is not among them, as it can begin a token of its own with letters.
+MARKS = ".,!?;:%$#*&|<>)"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class _WordIds(dict):
+def _parts(run: str) -> tuple[str, str]:
+    """A run of text without a space as its word and the marks behind it."""
+    word = run.rstrip(MARKS)
+    if not word.isalpha():
+        return run, ""
+    return word.lower() if word.isascii() else word, run[len(word):]
+
+
+class _RunIds:
     """Token ids, as little-endian 32-bit numbers, of runs of text without a space.
 
-    The tokenizer never joins characters across white space, so a text's ids are
-    those of its runs in order. Runs recur, hence the memory, which is emptied when full.
+    The tokenizer never joins characters across white space, nor letters with
+    the marks behind them, so a text's ids are those of its runs in order, and a
+    run's are those of its word and its marks. Words recur, hence the memory,
+    which is emptied when full.
     """
 
-    def __init__(self, tokenizer, most: int = 300_000):
-        self.tokenizer, self.most = tokenizer, most
-
-    def __missing__(self, run: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        if run.isascii() and run != run.lower():
-            ids = self[run.lower()]
-        elif len(run) > 1 and run[-1] in ".,!?;:" and run[:-1].isalpha():
-            ids = self[run[:-1]] + self[run[-1]]
-        else:
-            ids = b"".join(i.to_bytes(4, "little") for i in self.tokenizer.encode(run, add_special_tokens=False).ids)
-        self[run] = ids
-        return ids
+    def __init__(self, tokenizer, most: int = 500_000):
+        self.tokenizer, self.most, self.known = tokenizer, most, {"": b""}
+
+    def __call__(self, runs: list[str]) -> list[bytes]:
+        if len(self.known) >= self.most:
+            self.known = {"": b""}
+        parts = [_parts(run) for run in runs]
+        new = list({part for pair in parts for part in pair} - self.known.keys())
+        for part, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.known[part] = array("I", code.ids).tobytes()
+        return [self.known[word] + self.known[marks] for word, marks in parts]
+
+
+def _token_ids(texts: pa.Array, ids_of: _RunIds) -> Iterator[bytes]:
+    """The ids of each text. Every distinct run is looked up once for all texts."""
+    runs = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+    coded = runs.flatten().dictionary_encode()
+    known = ids_of(coded.dictionary.to_pylist())
+    ids = np.frombuffer(b"".join(known), "<u4")
+    sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+    begins = np.cumsum(sizes) - sizes
+    at = coded.indices.to_numpy()
+    each = sizes[at]
+    ends = np.cumsum(each)
+    ids = ids[np.repeat(begins[at] - ends + each, each) + np.arange(each.sum())]
+    last = np.concatenate([[0], ends])[np.cumsum(runs.value_lengths().to_numpy())]
+    for begin, end in zip([0, *last[:-1]], last, strict=True):
+        yield ids[begin:end].tobytes()
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, sequence_tokens: int, end_id: int) -> DataFrame:
@@ -57,21 +86,25 @@ def tokenize(docs: DataFrame, tokenizer_file: str, sequence_tokens: int, end_id:
         model = docs.sparkSession.sparkContext.broadcast(f.read())
     end, width = end_id.to_bytes(4, "little"), 4 * sequence_tokens
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
-        ids_of = _WordIds(Tokenizer.from_str(model.value))
+        ids_of = _RunIds(Tokenizer.from_str(model.value))
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                runs = (text or "").replace("\n", " ").split(" ")
-                ids = b"".join([ids_of[r] for r in runs if r]) + end
-                for piece, at in enumerate(range(0, len(ids), width)):
-                    part = ids[at:at + width]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+            for lo in range(0, batch.num_rows, 500):
+                part = batch.slice(lo, 500)
+                rows = []
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), _token_ids(part["text"], ids_of), strict=True):
+                    ids += end
+                    for piece, at in enumerate(range(0, len(ids), width)):
+                        held = ids[at:at + width]
+                        rows.append((doc_id, piece, at // 4, len(held) // 4, zlib.crc32(held)))
+                columns = zip(*rows, strict=True)
+                types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                                 ["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 
 
 Filling = tuple[int, ...]
