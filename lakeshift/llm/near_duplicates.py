@@ -15,14 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshift.llm.text import terms
 from lakeshift.workspace import read_table, shared_root
 
 WORDS = 5
 BANDS, ROWS = 12, 3
+#: Texts of a band that are compared with the others in one turn.
+PIVOTS = 32
 #: Document frequencies are counted for this many groups of shingles, whatever the corpus size.
 GROUPS = 1 << 16
 #: The weight of a shingle that every text holds, next to 1 for the rarest, in steps of ``WEIGHT_STEP``.
@@ -30,15 +31,36 @@ COMMON_WEIGHT, WEIGHT_STEP = 0.9, 0.02
 _ODD = np.random.default_rng(5).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 _HASH_BITS = 48
 _DRAWS = 1 << 16
+#: For each byte, whether it belongs to a word, and its random number; 0 for those between words.
+_IN_WORD = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
+_BYTE = np.where(_IN_WORD, np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64), np.uint64(0))
+_POWER = np.multiply.accumulate(np.full(1 << 16, 0x9E3779B97F4A7C15, np.uint64))
+#: Texts whose shingles are made at a time.
+_TEXTS = 32
 
 
-def _word_hashes(text: Column) -> Column:
-    return F.transform(terms(F.coalesce(text, F.lit(""))), lambda w: F.xxhash64(F.lower(w)))
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of ``texts``, one text after another, and each text's number of words.
 
-
-def _lists(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All values of a column of arrays, one after another, and the length of each array."""
-    return column.flatten().to_numpy(zero_copy_only=False), column.value_lengths().to_numpy(zero_copy_only=False)
+    Words are runs of ASCII letters, digits and characters beyond ASCII. A word's hash
+    is the sum of a random number for each byte, times a power for its place in the word.
+    """
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    if not len(ends) or ends[0] == ends[-1]:
+        return np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0]:ends[-1]]
+    ends = ends.astype(np.int64) - ends[0]
+    inside = _IN_WORD[data]
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    edges = ends[:-1][ends[:-1] < len(data)]
+    opens[edges] = inside[edges]
+    begins = np.flatnonzero(opens)
+    if not len(begins):
+        return np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
+    place = np.arange(len(data)) - np.repeat(np.append(0, begins), np.diff(begins, prepend=0, append=len(data)))
+    value = _BYTE[data] * _POWER[place & (len(_POWER) - 1)]
+    return np.add.reduceat(value, begins).view(np.int64), np.diff(np.searchsorted(begins, ends))
 
 
 def shingles(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,6 +90,13 @@ def _weigh(keys: np.ndarray, counts: np.ndarray, table: np.ndarray) -> np.ndarra
     return counts * table[(keys % np.uint64(GROUPS)).astype(np.int64)]
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough for their shingles to be sorted in the processor's cache."""
+    for batch in batches:
+        for lo in range(0, batch.num_rows, _TEXTS):
+            yield batch.slice(lo, _TEXTS)
+
+
 def shingle_weights(texts: DataFrame) -> np.ndarray:
     """The corpus weight of each group of shingles, from the number of texts that hold it.
 
@@ -75,15 +104,15 @@ def shingle_weights(texts: DataFrame) -> np.ndarray:
     view. The table has the same size for every corpus.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n = np.zeros(GROUPS + 1, np.int64), 0
-        for b in batches:
-            keys, _ = shingles(*_lists(b.column(0)))
-            total[:-1] += np.bincount((keys % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+        total = np.zeros(GROUPS + 1, np.int64)
+        for b in _few(batches):
+            keys, _ = shingles(*word_hashes(b.column(0)))
+            np.add.at(total, (keys % np.uint64(GROUPS)).astype(np.int64), 1)
             total[-1] += b.num_rows
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held.astype("int32")), pa.array(total[held])], ["bucket", "texts"])
 
-    counts = texts.select(_word_hashes(F.col("text")).alias("words")).mapInArrow(
+    counts = texts.select("text").mapInArrow(
         count, "bucket int, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts")).collect()
     held = np.zeros(GROUPS + 1)
     for row in counts:
@@ -143,17 +172,15 @@ def _signatures(texts: DataFrame, weights: np.ndarray) -> DataFrame:
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler()
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 32):
-                b = batch.slice(lo, 32)
-                keys, counts = shingles(*_lists(b.column(1)))
-                drawn = sampler.draw(keys, _weigh(keys, counts, table.value), b.num_rows)
-                lists = pa.ListArray.from_arrays(
-                    np.arange(0, drawn.size + 1, BANDS * ROWS, dtype="int32"), drawn.reshape(-1))
-                yield pa.RecordBatch.from_arrays([b.column(0), lists], ["id", "samples"])
+        for b in _few(batches):
+            words, sizes = word_hashes(b.column(1))
+            keys, counts = shingles(words, sizes)
+            drawn = sampler.draw(keys, _weigh(keys, counts, table.value), b.num_rows)[sizes > 0]
+            lists = pa.ListArray.from_arrays(
+                np.arange(0, drawn.size + 1, BANDS * ROWS, dtype="int32"), drawn.reshape(-1))
+            yield pa.RecordBatch.from_arrays([b.column(0).filter(pa.array(sizes > 0)), lists], ["id", "samples"])
 
-    return texts.select("id", _word_hashes(F.col("text")).alias("words")).where(F.size("words") > 0).mapInArrow(
-        draw, "id long, samples array<int>")
+    return texts.select("id", "text").mapInArrow(draw, "id long, samples array<int>")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
@@ -161,8 +188,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: flo
     table = texts.sparkSession.sparkContext.broadcast(weights)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            (x, nx), (y, ny) = (shingles(*_lists(b.column(k))) for k in (2, 3))
+        for b in _few(batches):
+            (x, nx), (y, ny) = (shingles(*word_hashes(b.column(k))) for k in (2, 3))
             wx, wy = _weigh(x, nx, table.value), _weigh(y, ny, table.value)
             both, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
             common = np.bincount(_text_number(both), np.minimum(wx[i], wy[j]), b.num_rows)
@@ -171,8 +198,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: flo
 
     x, y = (texts.select(F.col("id").alias(i), F.col("text").alias(t)) for i, t in (("a", "x"), ("b", "y")))
     both = pairs.join(y, "b").join(x, "a")
-    return both.select("a", "b", _word_hashes(F.col("x")).alias("x"), _word_hashes(F.col("y")).alias("y")).mapInArrow(
-        verify, "a long, b long")
+    return both.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -195,6 +221,39 @@ def connect(links: DataFrame) -> DataFrame:
             return classes
 
 
+def _search(banded: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """The classes of all texts with a link to another of their ``band``.
+
+    A first turn compares each band's texts with that of the least id, which settles
+    groups of copies however large. Each later turn looks at bands that still hold
+    several classes, and compares up to ``PIVOTS`` texts outside the band's largest
+    class with those of other classes. They then leave the band. In the end any two
+    texts of a band were compared or are in one class.
+    """
+    size = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("a")).where("n > 1")
+    left = banded.join(size.select("band", "a"), "band").where("a != id").checkpoint()
+    links = _similar(left.select("a", F.col("id").alias("b")).distinct(), texts, weights, least).checkpoint()
+    left = left.select("band", "id")
+    classes = connect(links)
+    while True:
+        known = left.join(classes, "id", "left").select("band", "id", F.coalesce("class", "id").alias("class"))
+        held = known.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band").agg(
+            F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+        left = known.join(held.select("band", "largest"), "band").checkpoint()
+        order = Window.partitionBy("band").orderBy("id")
+        pivots = left.where("class != largest").withColumn("turn", F.row_number().over(order)).where(
+            F.col("turn") <= PIVOTS).select("band", F.col("id").alias("a"), F.col("class").alias("other")).checkpoint()
+        if pivots.isEmpty():
+            return classes
+        pairs = left.join(pivots, "band").where("class != other").select(
+            F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+        new = _similar(pairs, texts, weights, least).checkpoint()
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            classes = connect(links)
+        left = left.join(pivots.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti").select("band", "id")
+
+
 def classify(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     """``doc_id``, ``class_id`` (the least ``doc_id`` of its class) and ``class_size`` of every row.
 
@@ -206,7 +265,8 @@ def classify(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     text_key = F.struct(F.xxhash64("text").alias("h"), F.md5("text").alias("m"))
     ids = known.groupBy(text_key.alias("key")).agg(F.min("doc_id").alias("id")).checkpoint()
     member = known.select("doc_id", text_key.alias("key")).join(ids, "key").select("doc_id", "id").checkpoint()
-    texts = known.join(ids.select("id").withColumn("one", F.lit(True)), F.col("doc_id") == F.col("id")).select("id", "text")
+    texts = known.join(ids.select("id").withColumn("one", F.lit(True)), F.col("doc_id") == F.col("id")).select(
+        "id", F.lower("text").alias("text"))
     path = f"{shared_root(docs.sparkSession)}/texts-{uuid.uuid4().hex}"
     texts.write.parquet(path)  # the collapsed texts are read several times
     texts = docs.sparkSession.read.parquet(path)
@@ -214,25 +274,7 @@ def classify(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     signatures = _signatures(texts, weights).checkpoint()
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
         k, F.slice("samples", k * ROWS + 1, F.lit(ROWS))))).alias("band")
-    banded = signatures.select("id", band)
-    links, classes = None, None
-    for turn in range(2):
-        # Everybody in a band is compared with one text: first the least id, then another that a hash picks
-        # among bands that still hold several classes.
-        if classes is None:
-            open_bands = banded
-            pick = F.min(F.struct("id", F.col("id").alias("chosen")))
-        else:
-            open_bands = banded.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-            mixed = open_bands.groupBy("band").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo < hi")
-            open_bands = open_bands.join(mixed.select("band"), "band")
-            pick = F.max(F.struct(F.xxhash64("id", "band").alias("order"), F.col("id").alias("chosen")))
-        chosen = open_bands.groupBy("band").agg(pick.alias("pick"), F.count("*").alias("n")).where("n > 1").select(
-            "band", F.col("pick.chosen").alias("a"))
-        pairs = open_bands.join(chosen, "band").where("a != id").select("a", F.col("id").alias("b")).distinct()
-        new = _similar(pairs, texts, weights, least).checkpoint()
-        links = new if links is None else links.unionByName(new)
-        classes = connect(links)
+    classes = _search(signatures.select("id", band), texts, weights, least)
     grouped = member.join(classes.withColumnRenamed("class", "joined"), "id", "left").select(
         "doc_id", F.coalesce("joined", "id").alias("class_id"))
     sizes = grouped.groupBy("class_id").agg(F.count("*").alias("class_size"))
