@@ -10,9 +10,11 @@ so a restart neither repeats nor skips a day; every micro-batch also records
 its latest ``logged_at`` and earliest local day, so no batch rescans the log. A day that the calendar lists
 twice is recorded as rejected and produces no rows; a day it lacks closes empty.
 
-The seen log stays bounded in partitions: once a day closes, day keys that no
-open day can read are no longer appended to, and their per-micro-batch
-partitions are compacted into one per day key.
+Rows may arrive after their day has closed. They are kept like all others, and
+the closed days that can read them are computed again in the same micro-batch.
+
+The seen log stays bounded in partitions: the per-micro-batch partitions of day
+keys that no open day can read are merged, once per micro-batch that adds to them.
 """
 
 from __future__ import annotations
@@ -32,7 +34,6 @@ from lakeshift.streaming.loads import BATCH, MERGED, NEW, TIER, _run
 DAY = "_day"
 NO_DAY = "none"
 SEEN = "seen"
-COMPACTED = "compacted"
 SEEN_LAYOUT = [DAY, TIER, BATCH]
 
 
@@ -77,13 +78,12 @@ def _needed_from(state) -> str | None:
     return state["last_closed"] if state is not None else None
 
 
-def _compact_seen_log(spark: SparkSession, t: HistoryStreamTables, needed: str | None) -> None:
-    """Merge the per-micro-batch partitions of every day key below ``needed`` into one.
+def _compact_seen_log(spark: SparkSession, t: HistoryStreamTables, needed: str | None, batch: str) -> None:
+    """Merge the per-micro-batch partitions of every day key below ``needed``.
 
-    No open day reads those keys any more and no later micro-batch adds to
-    them, so each is merged once, into a partition of fixed name (a retry
-    rewrites it with the same rows), and its per-batch partitions are then
-    cleared with one statement per day key.
+    They become one merged partition per day key, named after the running micro-batch,
+    and are then cleared with one statement per day key. Earlier merged partitions
+    are never rewritten.
     """
     if not needed:
         return
@@ -97,7 +97,7 @@ def _compact_seen_log(spark: SparkSession, t: HistoryStreamTables, needed: str |
         spark.table(t.log)
         .where(F.col(DAY).isin(days) & (F.col(TIER) == NEW))
         .withColumn(TIER, F.lit(MERGED))
-        .withColumn(BATCH, F.lit(COMPACTED))
+        .withColumn(BATCH, F.lit(batch))
         .checkpoint(eager=True)
     )
     S.write_partitions(spark, t.log, t.log_path, rows, SEEN_LAYOUT)
@@ -106,6 +106,28 @@ def _compact_seen_log(spark: SparkSession, t: HistoryStreamTables, needed: str |
     spark.catalog.refreshTable(t.log)
 
 
+def _finish_compaction(spark: SparkSession, t: HistoryStreamTables, batch: str) -> list[str]:
+    """The day keys that an earlier try of this micro-batch has merged, its own rows included.
+
+    What that try had merged but not yet cleared is cleared now.
+    """
+    if not S.table_exists(spark, t.log):
+        return []
+    parts = S.existing_partitions(spark, t.log, SEEN_LAYOUT)
+    merged = sorted({d for d, tier, b in parts if tier == MERGED and b == batch})
+    for d in sorted({d for d, tier, _ in parts if tier == NEW} & set(merged)):
+        S.clear_prefix(spark, t.log, SEEN_LAYOUT, (d, NEW))
+    return merged
+
+
+def _reopened_days(batch: DataFrame, last_closed: str | None) -> list[str]:
+    """The closed days whose history can read rows of ``batch``."""
+    if not last_closed:
+        return []
+    keys = batch.select(CHARGE_MODEL.action_day).where(F.col(CHARGE_MODEL.action_day) <= last_closed).distinct().collect()
+    return sorted({d for (key,) in keys for d in (key, T.day_shift(key, 1)) if d <= last_closed})
+
+
 def change_history_stream(
     log_stream: DataFrame,
     current: DataFrame,
@@ -126,12 +148,11 @@ def change_history_stream(
         if batch_clock is None:
             return
         seen = batch.withColumn(DAY, F.coalesce(F.col(CHARGE_MODEL.action_day), F.lit(NO_DAY)))
-        seen = seen.withColumn(TIER, F.lit(NEW)).withColumn(BATCH, F.lit(f"{batch_id:012d}"))
-        if S.table_exists(spark, tables.closed):
-            needed = _needed_from(_stream_state(spark, tables))
-            if needed:
-                # Rows of day keys no open day can read are not kept (late rows of closed days).
-                seen = seen.where((F.col(DAY) >= needed) | (F.col(DAY) == NO_DAY))
+        name = f"{batch_id:012d}"
+        seen = seen.withColumn(TIER, F.lit(NEW)).withColumn(BATCH, F.lit(name))
+        merged = _finish_compaction(spark, tables, name)
+        if merged:
+            seen = seen.where(~F.col(DAY).isin(merged))
         S.write_partitions(spark, tables.log, tables.log_path, seen, SEEN_LAYOUT)
         _record(spark, tables, [(batch_first.isoformat() if batch_first else None, batch_clock, SEEN)])
 
@@ -145,21 +166,23 @@ def change_history_stream(
             return
         last_closable = (clock - dt.timedelta(hours=grace_hours) + dt.timedelta(hours=offset)).date() \
             - dt.timedelta(days=1)
-        if first > last_closable:
+        new = T.day_range(first.isoformat(), last_closable.isoformat()) if first <= last_closable else []
+        days = _reopened_days(batch, state["last_closed"]) + new
+        if not days:
             return
-        days = T.day_range(first.isoformat(), last_closable.isoformat())
         counts = calendar_counts(calendar, days)
         good = [d for d in days if counts.get(d, 0) <= 1]
         keep = [d for d in good if counts.get(d) == 1]
-        log = spark.table(tables.log)
-        pruned = log.where(F.col(DAY).between(T.day_shift(days[0], -1), days[-1])).drop(BATCH, TIER, DAY)
+        read = sorted({key for d in days for key in (T.day_shift(d, -1), d)})
+        pruned = spark.table(tables.log).where(F.col(DAY).isin(read)).drop(BATCH, TIER, DAY)
         history = change_history(current, pruned, calendar, keep)
         S.write_partitions(spark, tables.out, tables.out_path, history, ["in_date"],
                            replace=[(d,) for d in good])
-        status = {d: "rejected" if counts.get(d, 0) > 1 else ("closed" if d in counts else "absent")
-                  for d in days}
-        _record(spark, tables, [(d, clock, status[d]) for d in days])
-        _compact_seen_log(spark, tables, _needed_from(_stream_state(spark, tables)))
+        if new:
+            status = {d: "rejected" if counts.get(d, 0) > 1 else ("closed" if d in counts else "absent")
+                      for d in new}
+            _record(spark, tables, [(d, clock, status[d]) for d in new])
+        _compact_seen_log(spark, tables, _needed_from(_stream_state(spark, tables)), name)
 
     writer = log_stream.writeStream.foreachBatch(apply)
     return _run(writer, checkpoint, available_now)
