@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,12 @@ from lakeshift.workspace import read_table, shared_root
 
 #: Marks that may follow a word; an apostrophe is not among them, as it can begin a token of its own with letters.
 MARKS = ".,!?;:%$#*&|<>)"
+#: How the tokenizer marks a token that closes a word.
+WORD_END = "</w>"
+#: Words that are encoded as one text.
+WORDS_EACH = 200
+#: Texts whose words are looked up together.
+TEXTS_EACH = 500
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -46,34 +51,45 @@ class _RunIds:
     which is emptied when full.
     """
 
-    def __init__(self, tokenizer, most: int = 500_000):
+    def __init__(self, tokenizer, most: int = 1_000_000):
         self.tokenizer, self.most, self.known = tokenizer, most, {"": b""}
-
-    def __call__(self, runs: list[str]) -> list[bytes]:
+        vocabulary = tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def _learn(self, parts: list[str], each: int) -> None:
+        """Encode ``parts``, so many to a text, and remember the ids of every one.
+
+        A word of letters is split into tokens of which only the last closes a word. Where
+        the number of closing tokens differs (a letter may become two characters in lower
+        case), the parts are encoded one by one.
+        """
+        groups = [parts[k:k + each] for k in range(0, len(parts), each)]
+        codes = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        for group, code in zip(groups, codes, strict=True):
+            ids = np.array(code.ids, "<u4")
+            ends = [len(ids)] if each == 1 else (np.flatnonzero(self.closes[ids]) + 1).tolist()
+            if len(ends) != len(group):
+                self._learn(group, 1)
+                continue
+            held, begin = ids.tobytes(), 0
+            for part, end in zip(group, ends, strict=True):
+                self.known[part] = held[begin:4 * end]
+                begin = 4 * end
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; a NULL text has none."""
         if len(self.known) >= self.most:
             self.known = {"": b""}
-        parts = [_parts(run) for run in runs]
-        new = list({part for pair in parts for part in pair} - self.known.keys())
-        for part, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[part] = array("I", code.ids).tobytes()
-        return [self.known[word] + self.known[marks] for word, marks in parts]
-
-
-def _token_ids(texts: pa.Array, ids_of: _RunIds) -> Iterator[bytes]:
-    """The ids of each text. Every distinct run is looked up once for all texts."""
-    runs = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
-    coded = runs.flatten().dictionary_encode()
-    known = ids_of(coded.dictionary.to_pylist())
-    ids = np.frombuffer(b"".join(known), "<u4")
-    sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
-    begins = np.cumsum(sizes) - sizes
-    at = coded.indices.to_numpy()
-    each = sizes[at]
-    ends = np.cumsum(each)
-    ids = ids[np.repeat(begins[at] - ends + each, each) + np.arange(each.sum())]
-    last = np.concatenate([[0], ends])[np.cumsum(runs.value_lengths().to_numpy())]
-    for begin, end in zip([0, *last[:-1]], last, strict=True):
-        yield ids[begin:end].tobytes()
+        known = self.known
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        parts = {run: _parts(run) for run in set().union(*split) if run not in known}
+        new = {part for pair in parts.values() for part in pair if part not in known}
+        words = [part for part in new if part.isalpha()]
+        self._learn(words, WORDS_EACH)
+        self._learn(list(new.difference(words)), 1)
+        known.update({run: known[word] + known[marks] for run, (word, marks) in parts.items()})
+        return [b"".join(map(known.__getitem__, runs)) for runs in split]
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, sequence_tokens: int, end_id: int) -> DataFrame:
@@ -89,12 +105,13 @@ def tokenize(docs: DataFrame, tokenizer_file: str, sequence_tokens: int, end_id:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         ids_of = _RunIds(Tokenizer.from_str(model.value))
         for batch in batches:
-            for lo in range(0, batch.num_rows, 500):
-                part = batch.slice(lo, 500)
+            for lo in range(0, batch.num_rows, TEXTS_EACH):
+                part = batch.slice(lo, TEXTS_EACH)
                 rows = []
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), _token_ids(part["text"], ids_of), strict=True):
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), ids_of(part["text"].to_pylist()), strict=True):
                     ids += end
                     for piece, at in enumerate(range(0, len(ids), width)):
                         held = ids[at:at + width]
