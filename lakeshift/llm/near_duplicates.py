@@ -168,6 +168,7 @@ class Sampler:
 
 
 def _signatures(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The samples of every text with a word, and their last bytes as ``marks``, enough to tell samples apart."""
     table = texts.sparkSession.sparkContext.broadcast(weights)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,9 +179,11 @@ def _signatures(texts: DataFrame, weights: np.ndarray) -> DataFrame:
             drawn = sampler.draw(keys, _weigh(keys, counts, table.value), b.num_rows)[sizes > 0]
             lists = pa.ListArray.from_arrays(
                 np.arange(0, drawn.size + 1, BANDS * ROWS, dtype="int32"), drawn.reshape(-1))
-            yield pa.RecordBatch.from_arrays([b.column(0).filter(pa.array(sizes > 0)), lists], ["id", "samples"])
+            marks = pa.ListArray.from_arrays(lists.offsets, drawn.astype(np.int8).reshape(-1))
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0).filter(pa.array(sizes > 0)), lists, marks], ["id", "samples", "marks"])
 
-    return texts.select("id", "text").mapInArrow(draw, "id long, samples array<int>")
+    return texts.select("id", "text").mapInArrow(draw, "id long, samples array<int>, marks array<tinyint>")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
@@ -221,37 +224,74 @@ def connect(links: DataFrame) -> DataFrame:
             return classes
 
 
-def _search(banded: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+def _agreeing(members: DataFrame, pivots: DataFrame, marks: DataFrame, least: float) -> DataFrame:
+    """Members ``b`` and pivots ``a`` of one band but two classes whose samples ``agree`` often enough.
+
+    A band's pivots, at most ``PIVOTS``, travel as one value, so the join returns each
+    member once. Two texts with a similarity of ``least`` agree in that share of their
+    samples, give or take; four standard deviations less is still enough here.
+    """
+    samples = BANDS * ROWS
+    enough = samples * least - 4 * (samples * least * (1 - least)) ** 0.5
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, classes, own, a, other, theirs = (
+                (c.flatten() if pa.types.is_list(c.type) else c).to_numpy(zero_copy_only=False) for c in batch.columns)
+            row = np.repeat(np.arange(batch.num_rows), batch.column(3).value_lengths().to_numpy())
+            agree = (own.reshape(-1, samples)[row] == theirs.reshape(-1, samples)).sum(1)
+            kept = (agree >= enough) & (classes[row] != other)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(a[kept]), pa.array(ids[row[kept]]), pa.array(agree[kept])], ["a", "b", "agree"])
+
+    packed = pivots.join(marks.withColumnRenamed("id", "a"), "a").groupBy("band").agg(
+        F.collect_list(F.struct("a", "other", "marks")).alias("p"))
+    return members.join(packed, "band").join(marks, "id").select(
+        "id", "class", "marks", "p.a", "p.other", F.flatten("p.marks").alias("theirs")).mapInArrow(
+        compare, "a long, b long, agree long")
+
+
+def _search(banded: DataFrame, marks: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
     """The classes of all texts with a link to another of their ``band``.
 
     A first turn compares each band's texts with that of the least id, which settles
-    groups of copies however large. Each later turn looks at bands that still hold
-    several classes, and compares up to ``PIVOTS`` texts outside the band's largest
-    class with those of other classes. They then leave the band. In the end any two
-    texts of a band were compared or are in one class.
+    groups of copies however large. Two more compare the texts outside a band's largest
+    class with the likest of some texts inside it, which settles groups of near copies.
+    Each later turn looks at bands that still hold several classes, and compares up to
+    ``PIVOTS`` texts outside the band's largest class with those of other classes. They
+    then leave the band. In the end any two texts of a band were compared, by their
+    samples at least, or are in one class.
     """
     size = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("a")).where("n > 1")
-    left = banded.join(size.select("band", "a"), "band").where("a != id").checkpoint()
-    links = _similar(left.select("a", F.col("id").alias("b")).distinct(), texts, weights, least).checkpoint()
+    left = banded.join(size.select("band", "a"), "band").checkpoint()
+    links = _similar(left.where("a != id").select("a", F.col("id").alias("b")).distinct(), texts, weights, least).checkpoint()
     left = left.select("band", "id")
     classes = connect(links)
+    turn = 0
     while True:
         known = left.join(classes, "id", "left").select("band", "id", F.coalesce("class", "id").alias("class"))
         held = known.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band").agg(
             F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
         left = known.join(held.select("band", "largest"), "band").checkpoint()
-        order = Window.partitionBy("band").orderBy("id")
-        pivots = left.where("class != largest").withColumn("turn", F.row_number().over(order)).where(
-            F.col("turn") <= PIVOTS).select("band", F.col("id").alias("a"), F.col("class").alias("other")).checkpoint()
+        inner = turn < 2
+        order = Window.partitionBy("band").orderBy(F.xxhash64("id", F.lit(turn)), "id")
+        pivots = left.where("class = largest" if inner else "class != largest").withColumn(
+            "place", F.row_number().over(order)).where(F.col("place") <= PIVOTS).select(
+            "band", F.col("id").alias("a"), F.col("class").alias("other")).checkpoint()
         if pivots.isEmpty():
             return classes
-        pairs = left.join(pivots, "band").where("class != other").select(
-            F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-        new = _similar(pairs, texts, weights, least).checkpoint()
+        pairs = _agreeing(left.where("class != largest") if inner else left, pivots, marks, least)
+        if inner:
+            pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a"))
+        else:
+            left = left.join(pivots.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
+        new = _similar(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+                       texts, weights, least).checkpoint()
         if not new.isEmpty():
             links = links.unionByName(new)
             classes = connect(links)
-        left = left.join(pivots.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti").select("band", "id")
+        left = left.select("band", "id")
+        turn += 1
 
 
 def classify(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
@@ -274,7 +314,7 @@ def classify(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     signatures = _signatures(texts, weights).checkpoint()
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
         k, F.slice("samples", k * ROWS + 1, F.lit(ROWS))))).alias("band")
-    classes = _search(signatures.select("id", band), texts, weights, least)
+    classes = _search(signatures.select("id", band), signatures.select("id", "marks"), texts, weights, least)
     grouped = member.join(classes.withColumnRenamed("class", "joined"), "id", "left").select(
         "doc_id", F.coalesce("joined", "id").alias("class_id"))
     sizes = grouped.groupBy("class_id").agg(F.count("*").alias("class_size"))
