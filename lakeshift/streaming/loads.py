@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -126,14 +126,14 @@ def log_stream_load(
 
 
 def order_stream_upsert(
-    order_stream: DataFrame, table: KeyedTable, key: bytes, checkpoint: str, available_now: bool = True
+    order_stream: DataFrame, table: KeyedTable, key: Column, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Upsert each micro-batch of orders, encrypted, keeping the newest row per order id."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = newest_encrypted(batch.where(F.col("ordered_at").isNotNull()), key)
-        upsert(spark, table, rows, newest_first(with_phone=False), newest_wins=True, table_wide_key=True)
+        upsert(spark, table, rows, newest_first(key), newest_wins=True, table_wide_key=True)
 
     writer = order_stream.writeStream.foreachBatch(apply)
     return _run(writer, checkpoint, available_now)

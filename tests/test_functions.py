@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import base64
 import datetime as dt
 import json
+import os
+import subprocess
+import sys
 from decimal import Decimal
 
 import pytest
@@ -138,15 +142,22 @@ def test_lower_case_names_rejects_clashes(spark):
 
 # --- encryption -------------------------------------------------------------------
 
-KEY = b"k" * 32  # made-up key for the test
-OTHER = b"o" * 32  # made-up key for the test
+SECRET = b"k" * 31 + b"z"  # made-up key for the test
 
 
-def test_encrypt_round_trip_keeps_null_and_empty(spark):
+@pytest.fixture(scope="module")
+def keys(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("keys")
+    crypto.store_key(spark, f"{folder}/a", SECRET)
+    crypto.store_key(spark, f"{folder}/b", b"o" * 32)  # made-up key for the test
+    return crypto.stored_key(spark, f"{folder}/a"), crypto.stored_key(spark, f"{folder}/b")
+
+
+def test_encrypt_round_trip_keeps_null_and_empty(spark, keys):
     long_text = "x" * 200
     df = spark.createDataFrame([("010-1234-5678",), ("",), (None,), (long_text,), ("한글 주소",)], "p string")
-    enc = df.select(F.col("p"), crypto.encrypt(F.col("p"), KEY).alias("c"))
-    rows = enc.select("p", "c", crypto.decrypt(F.col("c"), KEY).alias("d")).collect()
+    enc = df.select(F.col("p"), crypto.encrypt(F.col("p"), keys[0]).alias("c"))
+    rows = enc.select("p", "c", crypto.decrypt(F.col("c"), keys[0]).alias("d")).collect()
     for r in rows:
         assert r["d"] == r["p"]
         if r["p"] is not None:
@@ -155,34 +166,54 @@ def test_encrypt_round_trip_keeps_null_and_empty(spark):
             assert r["c"] is None
 
 
-def test_encryption_is_randomised_and_key_bound(spark):
+def test_encryption_is_randomised_and_key_bound(spark, keys):
     df = spark.createDataFrame([("same",), ("same",)], "p string")
-    c = df.select(crypto.encrypt(F.col("p"), KEY).alias("c"))
+    c = df.select(crypto.encrypt(F.col("p"), keys[0]).alias("c"))
     texts = [r[0] for r in c.collect()]
     assert texts[0] != texts[1]
-    assert [r[0] for r in c.select(crypto.try_decrypt(F.col("c"), OTHER)).collect()] == [None, None]
+    assert [r[0] for r in c.select(crypto.try_decrypt(F.col("c"), keys[1])).collect()] == [None, None]
     with pytest.raises(PySparkException):
-        c.select(crypto.decrypt(F.col("c"), OTHER)).collect()
+        c.select(crypto.decrypt(F.col("c"), keys[1])).collect()
 
 
-def test_rekey(spark):
+def test_rekey(spark, keys):
     df = spark.createDataFrame([("a",), (None,)], "p string")
-    c1 = df.select("p", crypto.encrypt(F.col("p"), KEY).alias("c"))
-    c2 = c1.select("p", crypto.rekey(F.col("c"), KEY, OTHER).alias("c"))
-    assert [(r[0], r[1]) for r in c2.select("p", crypto.decrypt(F.col("c"), OTHER)).collect()] == [
+    c1 = df.select("p", crypto.encrypt(F.col("p"), keys[0]).alias("c"))
+    c2 = c1.select("p", crypto.rekey(F.col("c"), keys[0], keys[1]).alias("c"))
+    assert [(r[0], r[1]) for r in c2.select("p", crypto.decrypt(F.col("c"), keys[1])).collect()] == [
         ("a", "a"), (None, None)]
 
 
-def test_bad_key_length():
+def test_bad_key_length(spark, tmp_path):
     with pytest.raises(ValueError):
-        crypto.encrypt(F.col("p"), b"short")
+        crypto.store_key(spark, f"{tmp_path}/short", b"short")
 
 
-def test_hide_key_redacts_plans(spark):
-    crypto.hide_key(spark, KEY)
-    df = spark.createDataFrame([("a",)], "p string").select(crypto.encrypt(F.col("p"), KEY))
-    plan = df._jdf.queryExecution().toString()
-    assert KEY.hex() not in plan
+LOGGED_JOB = """
+import sys
+from pyspark.sql import SparkSession, functions as F
+from lakeshift.functions import crypto
+folder, key = sys.argv[1], bytes.fromhex(sys.argv[2])
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.eventLog.enabled", "true")
+         .config("spark.eventLog.compress", "false").config("spark.eventLog.dir", folder + "/log").getOrCreate())
+crypto.store_key(spark, folder + "/key", key)
+df = spark.range(5).select(crypto.encrypt(F.col("id").cast("string"), crypto.stored_key(spark, folder + "/key")).alias("c"))
+df.write.parquet(folder + "/out")
+df.explain("extended")
+spark.stop()
+"""
+
+
+def test_keys_stay_out_of_event_logs_and_plans(tmp_path):
+    (tmp_path / "log").mkdir()
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    ran = subprocess.run([sys.executable, "-c", LOGGED_JOB, str(tmp_path), SECRET.hex()], capture_output=True, text=True,
+                         env=os.environ | {"PYTHONPATH": root}, timeout=120, check=True)
+    logs = [p.read_text() for p in (tmp_path / "log").rglob("*") if p.is_file() and not p.name.endswith(".crc")]
+    assert any("subquery" in text.lower() for text in logs) and "subquery" in ran.stdout.lower()
+    base64_text = base64.b64encode(SECRET).decode()
+    for text in [*logs, ran.stdout]:
+        assert SECRET.hex() not in text.lower() and SECRET.decode() not in text and base64_text not in text
 
 
 # --- payloads ---------------------------------------------------------------------

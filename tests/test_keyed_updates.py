@@ -153,3 +153,19 @@ def test_create_table_as_makes_database_and_refuses_existing(spark):
     assert sorted(r["day"] for r in spark.table(name).collect()) == ["01", "02"]
     with pytest.raises(ValueError):
         create_table_as(spark, name, ws.path("orders_by_day"), df, ["day"])
+
+
+def test_versions_that_differ_only_in_phone_end_alike_in_either_order(spark):
+    from lakeshift.plans.order_loads import decrypted, encrypted_table, encrypted_upsert_runs, new_key
+
+    def order(phone):  # made-up order
+        return spark.sql(f"""SELECT 1L order_id, '{phone}' order_phone_number, 5.00BD order_amount, 'a' address,
+            TIMESTAMP_NTZ '2024-01-01 10:00:00' ordered_at, TIMESTAMP_NTZ '2024-01-01 10:00:00' created_at,
+            TIMESTAMP_NTZ '2024-01-01 11:00:00' updated_at""")
+
+    for phones in (("111", "222"), ("222", "111")):
+        ws, key = new_workspace(spark, "phones"), new_key(spark)
+        t = encrypted_table(ws)
+        for phone in phones:
+            encrypted_upsert_runs(spark, t, order(phone), ["2024-01-02"], key)
+        assert [r["order_phone_number"] for r in decrypted(spark, t, key).collect()] == ["111"]

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from lakeshift.functions import crypto
 from lakeshift.functions.columns import quantize_decimal
 
-KEY = b"p" * 16  # made-up key for the test
-
 decimal_text = st.decimals(min_value=Decimal("-99999.99999"), max_value=Decimal("99999.99999"),
                            places=5, allow_nan=False, allow_infinity=False).map(str)
 
@@ -29,6 +27,7 @@ def test_quantize_matches_half_even_on_text(spark, texts, scale):
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.text(max_size=60)), min_size=1, max_size=30))
 def test_decrypt_undoes_encrypt(spark, texts):
+    key = F.lit(b"p" * 16)  # made-up key for the test
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    back = df.select("i", crypto.decrypt(crypto.encrypt(F.col("t"), KEY), KEY).alias("t"))
+    back = df.select("i", crypto.decrypt(crypto.encrypt(F.col("t"), key), key).alias("t"))
     assert sorted(back.collect()) == sorted(df.collect())
