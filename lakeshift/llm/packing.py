@@ -1,7 +1,7 @@
 """Pack tokenised documents into sequences of a fixed length, leaving little room unused.
 
 Only the number of pieces of each length matters for packing, and there are no more
-lengths than tokens in a sequence. That small table is solved once by bin completion;
+lengths than tokens in a sequence. That small table is solved once by branch and bound;
 its solution, a list of fillings with the number of times each is used, then gives
 every piece its place by its rank among the pieces of its length.
 """
@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
-from bisect import bisect_right
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from heapq import heappop, heappush
+from itertools import islice
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -125,76 +127,138 @@ def tokenize(docs: DataFrame, tokenizer_file: str, sequence_tokens: int, end_id:
 
 
 Filling = tuple[int, ...]
+#: Fillings looked at for one sequence before the best of them is taken.
+FILLINGS_EACH = 500
 
 
-def _completions(counts: Counter, lengths: list[int], room: int, nodes: int) -> Filling:
-    """The filling of ``room`` that wastes least; among equal ones, that with the largest pieces.
+def _fillings(counts: dict[int, int], room: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Each way to fill ``room``, as the room left and the lengths taken with their numbers.
 
-    Depth-first over undominated fillings: the last piece is always the largest that
-    fits. A branch ends when even a full use of its room cannot beat the best so far.
+    ``counts`` has its lengths in falling order. As many of the longest pieces are taken
+    as fit, then of the next, which makes the first filling. Every further one gives back
+    a piece of the shortest length that shorter ones can replace.
     """
-    best: list = [room, ()]
-    left = [nodes]
-
-    def search(room: int, chosen: Filling, top: int) -> None:
-        k = min(bisect_right(lengths, room), top) - 1
-        while k >= 0 and counts[lengths[k]] <= chosen.count(lengths[k]):
-            k -= 1
-        if k < 0:
-            if room < best[0]:
-                best[:] = [room, chosen]
+    lengths, taken, at = list(counts), [], 0
+    while True:
+        while (at := bisect_left(lengths, -room, at, key=neg)) < len(lengths):
+            n = min(counts[lengths[at]], room // lengths[at])
+            taken.append((at, n))
+            room -= n * lengths[at]
+            at += 1
+        yield room, [(lengths[k], n) for k, n in taken]
+        while taken and taken[-1][0] == len(lengths) - 1:
+            at, n = taken.pop()
+            room += n * lengths[at]
+        if not taken:
             return
-        while k >= 0 and left[0] > 0 and best[0] > 0:
-            left[0] -= 1
-            size = lengths[k]
-            if counts[size] > chosen.count(size):
-                search(room - size, (*chosen, size), k + 1)
-            k -= 1
+        at, n = taken.pop()
+        room += lengths[at]
+        if n > 1:
+            taken.append((at, n - 1))
+        at += 1
 
-    search(room, (), len(lengths))
-    return best[1]
 
+def _dominated(counts: dict[int, int], room: int, need: dict[int, int]) -> bool:
+    """Whether a piece left over fits as well, or fits in place of a shorter one."""
+    return any(counts.get(longer, 0) > need.get(longer, 0)
+               for size in (0, *need) for longer in range(size + 1, size + room + 1))
 
-def _complete_bins(counts: Counter, capacity: int, nodes: int, most_waste: float) -> list[tuple[Filling, int]] | None:
-    """Fill bins around the largest piece left; give up once the waste exceeds ``most_waste``."""
-    counts, out, waste = Counter(counts), [], 0
-    while counts:
-        lengths = sorted(counts)
-        largest = lengths[-1]
-        counts[largest] -= 1
-        filling = (largest, *_completions(counts, lengths, capacity - largest, nodes))
-        counts[largest] += 1
-        need = Counter(filling)
+
+def _choices(counts: dict[int, int], capacity: int, rank: int) -> tuple[list[tuple[dict[int, int], int]], int]:
+    """Fillings around the longest piece left with how often to use them, and how many were looked at.
+
+    Those of least waste come first, each used as often as its pieces allow; then half as
+    often, and so on down to once. For ``rank`` 0 only the first is given.
+    """
+    longest = next(iter(counts))
+    rest = dict(counts)
+    _take(rest, {longest: 1}, 1)
+    found = []
+    for room, taken in islice(_fillings(rest, capacity - longest), FILLINGS_EACH):
+        found.append((room, len(found), taken))
+        if not room and not rank:
+            break
+    out = []
+    for room, place, taken in sorted(found) if rank else [min(found)]:
+        need = dict(taken)
+        need[longest] = need.get(longest, 0) + 1
+        if out and _dominated(counts, room, need):
+            continue
         times = min(counts[size] // n for size, n in need.items())
-        for size, n in need.items():
-            counts[size] -= n * times
-            if not counts[size]:
-                del counts[size]
-        out.append((filling, times))
-        if counts:  # the last bin may stay open
-            waste += (capacity - sum(filling)) * times
-        if waste > most_waste:
-            return None
+        out += [(halved, room, place, need, times >> halved) for halved in range(times.bit_length() if rank else 1)]
+    return [(need, times) for *_, need, times in sorted(out, key=lambda x: x[:3])], len(found)
+
+
+def _take(counts: dict[int, int], need: dict[int, int], times: int) -> None:
+    for size, n in need.items():
+        counts[size] -= n * times
+        if not counts[size]:
+            del counts[size]
+
+
+def _best_fit(counts: dict[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Fill each sequence with the longest piece that fits, again and again."""
+    counts, out = dict(counts), []
+    while counts:
+        _, taken = next(_fillings(counts, capacity))
+        need = dict(taken)
+        out.append((need, min(counts[size] // n for size, n in taken)))
+        _take(counts, *out[-1])
     return out
 
 
-def solve(counts: dict[int, int], capacity: int, nodes: tuple[int, ...] = (1, 200, 2000)) -> list[tuple[Filling, int]]:
+def solve(counts: dict[int, int], capacity: int, effort: int = 500_000) -> list[tuple[Filling, int]]:
     """Fillings and how often each is used, holding every piece in as few bins as found.
 
-    The first pass looks at one filling per bin, which is best fit; its solution is the
-    incumbent. Wider searches follow and are cut off as soon as they waste as much,
-    until the incumbent meets the lower bound.
+    Best fit gives the first solution. Branch and bound then looks for better ones: it
+    branches on the undominated fillings around the longest piece left, and leaves a branch
+    whose waste so far rules out fewer bins. Solutions that depart least often from the
+    filling of least waste are tried first. The search ends at the lower bound, when
+    nothing is left to try, or after looking at about ``effort`` fillings.
     """
+    counts = dict(sorted(counts.items(), reverse=True))
     total = sum(size * n for size, n in counts.items())
-    bound = -(-total // capacity)
-    best, bins = [], float("inf")
-    for width in nodes:
-        found = _complete_bins(Counter(counts), capacity, width, (bins - bound) * capacity)
-        if found and sum(n for _, n in found) < bins:
-            best, bins = found, sum(n for _, n in found)
-        if bins <= bound:
-            break
-    return best
+    best = _best_fit(counts, capacity)
+    bins = sum(n for _, n in best)
+    # Departures, age, the steps taken as a linked list, and which choice to take next.
+    waiting, age, reached = [(0, 0, None, 0)], 0, {}
+    while waiting and effort > 0 and bins > -(-total // capacity):
+        departures, _, path, rank = heappop(waiting)
+        steps = _steps(path)
+        left, used = dict(counts), sum(times for _, times in steps)
+        for step in steps:
+            _take(left, *step)
+        size = sum(length * n for length, n in left.items())
+        effort -= len(steps)  # going over known steps and reading the table of lengths take time too
+        while left and used - (-size // capacity) < bins:
+            if not rank:
+                state = hash((*left, *left.values()))
+                if reached.get(state, bins) <= used:
+                    break
+                reached[state] = used
+            choices, looked = _choices(left, capacity, rank)
+            effort -= looked + len(left) // 16 + 8
+            if rank >= len(choices):
+                break
+            age += 1
+            heappush(waiting, (departures + 1, age, path, rank + 1))
+            need, times = choices[rank]
+            rank = 0
+            _take(left, need, times)
+            used += times
+            size -= times * sum(length * n for length, n in need.items())
+            path = (path, need, times)
+        if not left and used < bins:
+            best, bins = _steps(path), used
+    return [(tuple(size for size in sorted(need, reverse=True) for _ in range(need[size])), n) for need, n in best]
+
+
+def _steps(path: tuple | None) -> list[tuple[dict[int, int], int]]:
+    out = []
+    while path:
+        path, need, times = path
+        out.append((need, times))
+    return out[::-1]
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
