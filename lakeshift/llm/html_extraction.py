@@ -22,6 +22,8 @@ from lakeshift.workspace import read_table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("script style noscript template head title svg iframe object canvas select textarea button".split())
+#: Elements that may stand in a head; the start of any other ends it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
              "span strike strong sub sup time tt u var wbr".split())
 #: Elements whose start ends an open paragraph.
@@ -51,6 +53,8 @@ class _Page(HTMLParser):
         self.open, self.hidden, self.links = [0], 0, 0
 
     def handle_starttag(self, tag, attrs):
+        if self.hidden and tag not in IN_HEAD:
+            self._close("head", *IN_HEAD)
         if tag in CLOSES_P:
             self._close("p", "button")
         for other in ENDS.get(tag, ()):
@@ -93,6 +97,8 @@ class _Page(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data):
+        if self.hidden and self.tag[self.open[-1]] == "head" and data.strip():
+            self._close("head")
         if not self.hidden:
             self.runs.append((self.open[-1], data, self.links > 0))
 
