@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 BITS = 18
 WORD = re.compile(r"\w+")
+#: Longer forms of words are cut into parts of ``PART`` characters, each half covered by the next.
+LONGEST_SHAPE, PART = 40, 8
 
 
 def word_features(word: str) -> list[int]:
@@ -26,17 +28,23 @@ def words_of(text: str | None) -> set[str]:
 
 def shapes_of(text: str | None) -> set[str]:
     """Forms of a text's words: letters become ``a`` or ``A``, digits ``0``, and runs one character."""
-    runs = set((text or "").split())
-    return {_shape(r) for r in runs} | {f"repeat{min(9, int(10 * len(runs) / max(1, len((text or '').split()))))}"}
+    words = (text or "").split()
+    runs = set(words)
+    return {s for r in runs for s in _shapes(r)} | {f"repeat{min(9, int(10 * len(runs) / max(1, len(words))))}"}
 
 
-def _shape(run: str) -> str:
-    out = ""
-    for c in run[:40]:
+def _shapes(run: str) -> list[str]:
+    """The form of a run without white space; a long one, as of text written without spaces, in overlapping parts."""
+    out, last = [], ""
+    for c in run:
         c = ("A" if c.isupper() else "a") if c.isalpha() else "0" if c.isdigit() else c
-        if not out.endswith(c):
-            out += c
-    return out
+        if c != last:
+            out.append(c)
+            last = c
+    shape = "".join(out)
+    if len(shape) <= LONGEST_SHAPE:
+        return [shape]
+    return [shape[k:k + PART] for k in range(0, len(shape) - PART // 2, PART // 2)]
 
 
 def features(docs: DataFrame, parts: Callable[[str | None], set[str]], extra: str) -> DataFrame:
