@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshift.workspace import read_table, shared_root
@@ -294,38 +294,65 @@ def _search(banded: DataFrame, marks: DataFrame, texts: DataFrame, weights: np.n
         turn += 1
 
 
-def classify(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
-    """``doc_id``, ``class_id`` (the least ``doc_id`` of its class) and ``class_size`` of every row.
+def _text_key() -> Column:
+    """Equal for equal texts only."""
+    return F.struct(F.xxhash64("text").alias("h"), F.md5("text").alias("m"))
 
-    Equal texts share a class, empty ones too. A NULL text is in a class of its own.
-    Texts without words are compared by equality only.
+
+def _text_classes(docs: DataFrame, least: float) -> DataFrame:
+    """Every distinct text by its ``key``, with its least ``doc_id``, its number of ``rows`` and its ``class``.
+
+    Texts have ids of their own here, as a ``doc_id`` may be missing or stand for several texts.
     """
-    shared_root(docs.sparkSession)
-    known = docs.where(F.col("text").isNotNull())
-    text_key = F.struct(F.xxhash64("text").alias("h"), F.md5("text").alias("m"))
-    ids = known.groupBy(text_key.alias("key")).agg(F.min("doc_id").alias("id")).checkpoint()
-    member = known.select("doc_id", text_key.alias("key")).join(ids, "key").select("doc_id", "id").checkpoint()
-    texts = known.join(ids.select("id").withColumn("one", F.lit(True)), F.col("doc_id") == F.col("id")).select(
-        "id", F.lower("text").alias("text"))
     path = f"{shared_root(docs.sparkSession)}/texts-{uuid.uuid4().hex}"
-    texts.write.parquet(path)  # the collapsed texts are read several times
+    known = docs.where(F.col("text").isNotNull()).select("doc_id", "text", _text_key().alias("key"))
+    firsts = known.groupBy(F.col("key").alias("first_key")).agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("rows")).checkpoint()
+    known.join(firsts, (F.col("key") == F.col("first_key")) & F.col("doc_id").eqNullSafe(F.col("first_id"))).select(
+        "key", "doc_id", "rows", F.lower("text").alias("text")).withColumn(
+        "id", F.monotonically_increasing_id()).write.parquet(path)  # fixes the ids; the texts are read several times
     texts = docs.sparkSession.read.parquet(path)
+    once = texts.groupBy("key").agg(F.min("id").alias("id"), F.count("*").alias("n")).checkpoint()
+    if not once.where("n > 1").isEmpty():  # rows repeated with their doc_id
+        texts.join(once.select("id"), "id", "left_semi").write.parquet(f"{path}-once")
+        texts = docs.sparkSession.read.parquet(f"{path}-once")
     weights = shingle_weights(texts)
     signatures = _signatures(texts, weights).checkpoint()
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
         k, F.slice("samples", k * ROWS + 1, F.lit(ROWS))))).alias("band")
     classes = _search(signatures.select("id", band), signatures.select("id", "marks"), texts, weights, least)
-    grouped = member.join(classes.withColumnRenamed("class", "joined"), "id", "left").select(
-        "doc_id", F.coalesce("joined", "id").alias("class_id"))
-    sizes = grouped.groupBy("class_id").agg(F.count("*").alias("class_size"))
-    alone = docs.where(F.col("text").isNull()).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("long").alias("class_size"))
-    return grouped.join(sizes, "class_id").select("doc_id", "class_id", "class_size").unionByName(alone)
+    return texts.join(classes, "id", "left").select(
+        "key", "doc_id", "rows", F.coalesce("class", "id").alias("class")).checkpoint()
 
 
-def keep_one(docs: DataFrame) -> DataFrame:
-    """One document of each class, that with the least ``doc_id``, with all its columns."""
-    first = classify(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+def classify(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
+    """``doc_id``, ``class_id`` (the least ``doc_id`` of its class) and ``class_size`` of every row.
+
+    Equal texts share a class, empty ones too. A NULL text is in a class of its own.
+    Texts without words are compared by equality only. Classes never share a ``class_id``:
+    where several have the same least ``doc_id``, or one has none, each gets a number about 2^62.
+    """
+    texts = _text_classes(docs, least)
+    alone = docs.where(F.col("text").isNull()).select(
+        "doc_id", (-1 - F.monotonically_increasing_id()).alias("class"), F.lit(1).cast("long").alias("class_size"))
+    classes = texts.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.sum("rows").alias("class_size")).unionByName(
+        alone).checkpoint()
+    single = classes.groupBy("doc_id").count().where("count = 1").select("doc_id", F.col("doc_id").alias("single"))
+    named = classes.join(single, "doc_id", "left").select(
+        "doc_id", "class", F.coalesce("single", F.lit(1 << 62) + F.col("class")).alias("class_id"), "class_size")
+    by_text = texts.select("key", "class").join(named.drop("doc_id"), "class")
+    return docs.where(F.col("text").isNotNull()).select("doc_id", _text_key().alias("key")).join(by_text, "key").select(
+        "doc_id", "class_id", "class_size").unionByName(named.where("class < 0").select("doc_id", "class_id", "class_size"))
+
+
+def keep_one(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
+    """One row of each class, that with the least ``doc_id``, with all its columns; every row with a NULL text stays."""
+    first = _text_classes(docs, least).groupBy("class").agg(F.min(F.struct(
+        F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")).select(
+        F.col("first.doc_id").alias("first_id"), F.col("first.key").alias("first_key"))
+    kept = docs.where(F.col("text").isNotNull()).withColumn("text_key", _text_key()).join(
+        first, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")), "left_semi")
+    return kept.dropDuplicates(["text_key"]).drop("text_key").unionByName(docs.where(F.col("text").isNull()))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
