@@ -29,7 +29,7 @@ BYTES_EACH = 1 << 22
 #: Groups of anchors that are dealt out together hold about as many.
 GROUP = 1_000_000
 #: Bytes of pieces in one index, about.
-INDEXED = 1 << 17
+INDEXED = 1 << 19
 #: Cells in which the corpus's seeds are counted, and how many times their mean is very common.
 CELLS, COMMON = 1 << 20, 8
 _VALUE = np.random.default_rng(9).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -74,7 +74,7 @@ def _some_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
 
 
 def _pieces(data: np.ndarray, bounds: np.ndarray, reach: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The anchor, hash, text number, begin in the text and size of every piece."""
+    """The anchor, hash, text number, begin in the text and size of every piece of a text."""
     if len(data) < reach:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
     hashes = _Hashes(data)
@@ -98,19 +98,25 @@ def _pieces(data: np.ndarray, bounds: np.ndarray, reach: int, common: np.ndarray
 
 
 def _common_seeds(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """Which cells hold very common seeds, and the number of all seeds."""
+    """Which cells hold very common seeds, and the number of all seeds.
+
+    What is common in the corpus is common in some task, so tasks name only such cells. How
+    rows are dealt to tasks may change the anchors, never a result.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CELLS, np.int64)
+        counts = np.zeros(CELLS, np.int64)
         for _, data, _ in _some_texts(batches):
             if len(data) >= SEED:
-                total += np.bincount((_Hashes(data).seeds() % _U(CELLS)).astype(np.int64), minlength=CELLS)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells.astype("int32")), pa.array(total[cells])], ["cell", "n"])
-
-    counts = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).checkpoint()
-    total = counts.agg(F.sum("n")).first()[0] or 0
+                counts += np.bincount((_Hashes(data).seeds() % _U(CELLS)).astype(np.int64), minlength=CELLS)
+        total = int(counts.sum())
+        cells = np.flatnonzero(counts > COMMON * total / CELLS + 1000)
+        yield pa.RecordBatch.from_arrays([pa.array([-1, *cells], pa.int32()), pa.array([total, *counts[cells]], pa.int64())], ["cell", "n"])
+
+    counts = {r["cell"]: r["n"] for r in texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(
+        F.sum("n").alias("n")).collect()}
+    total = counts.pop(-1, 0)
     common = np.zeros(CELLS, bool)
-    common[[r["cell"] for r in counts.where(F.col("n") > COMMON * total / CELLS + 1000).collect()]] = True
+    common[[cell for cell, n in counts.items() if n > COMMON * total / CELLS]] = True
     return common, total
 
 
@@ -172,13 +178,14 @@ class RunLengthIndex:
         self.first_starts = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
         self.firsts = first[self.first_starts]
 
-    def _shared(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """How many symbols from ``x`` and ``y`` on are equal, up to ``reach`` or the end of a piece."""
-        shared, live = np.zeros(len(x), np.int64), np.arange(len(x))
+    def _shared(self, x: np.ndarray, y: np.ndarray, most: np.ndarray) -> np.ndarray:
+        """How many symbols from ``x`` and ``y`` on are equal, up to ``most`` or the end of a piece."""
+        shared, live = np.zeros(len(x), np.int64), np.flatnonzero(most)
         while len(live):
             i, j = x[live] + shared[live], y[live] + shared[live]
-            live = live[(self.text[i] == self.text[j]) & (self.text[i] > 0) & (shared[live] < self.reach)]
+            live = live[(self.text[i] == self.text[j]) & (self.text[i] > 0)]
             shared[live] += 1
+            live = live[shared[live] < most[live]]
         return shared
 
     def first_documents(self, patterns: list[bytes]) -> list[np.ndarray]:
@@ -208,13 +215,13 @@ class RunLengthIndex:
                     near = np.clip(near, 0, len(self.keys) - 1)
                     other = self.by_symbol[near]
                     sample = self.samples[side][other]
-                    shared = np.where(self.symbols[other] == want, self._shared(sample, at[who]), -1)
+                    shared = np.where(self.symbols[other] == want, self._shared(sample, at[who], np.minimum(length[who], self.reach)), -1)
                     better = shared > best
                     best = np.where(better, shared, best)
                     place, to = np.where(better, sample, place), np.where(better, other, to)
                     target = np.where(better, (self.stops if side else self.starts)[other], target)
                 at[who], row[who], run[jump] = place, target, to
-                length[who] = np.where(best < 0, -1, np.minimum(length[who], best))
+                length[who] = best
             known = length[live] >= 0
             row[live] = np.where(known, self.target[run] + row[live] - self.starts[run], row[live])
             at[live] = np.where(known, at[live] - 1, at[live])
@@ -231,8 +238,18 @@ _PACKED = "group int, " + ", ".join(f"{name} binary" for name in PIECE)
 _SPANS = "doc_id long, text_key long, begins array<int>, ends array<int>"
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
 def _unpack(table: pa.Table) -> dict[str, np.ndarray]:
-    return {name: np.frombuffer(b"".join(table.column(name).to_pylist()), kind) for name, kind in PIECE.items()}
+    def values(name: str, kind: type) -> np.ndarray:
+        size = np.dtype(kind).itemsize
+        some = [np.frombuffer(packed, np.uint8).reshape(size, -1).T for packed in table.column(name).to_pylist()]
+        return np.ascontiguousarray(np.concatenate([np.zeros((0, size), np.uint8), *some])).view(kind).reshape(-1)
+
+    return {name: values(name, kind) for name, kind in PIECE.items()}
 
 
 def _by_group(pieces: dict[str, np.ndarray], group: np.ndarray) -> Iterator[tuple[int, dict[str, np.ndarray], np.ndarray]]:
@@ -279,7 +296,7 @@ def _deal(texts: DataFrame, reach: int, common: np.ndarray, groups: int) -> Data
             for known in (False, True):
                 kept = settled == known
                 for number, some, _ in _by_group({n: v[kept] for n, v in every.items()}, group[kept]):
-                    packed = {n: v.tobytes() for n, v in some.items()}
+                    packed = {n: _pack(v) for n, v in some.items()}
                     rows.append({"group": number, **packed} | ({"hash": b"", "anchor": b""} if known else {}))
             yield pa.RecordBatch.from_pylist(rows, pa.schema(
                 [("group", pa.int32()), *((name, pa.binary()) for name in PIECE)]))
@@ -392,13 +409,13 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeats(docs: DataFrame, *, reach: int = 50) -> DataFrame:
     """``doc_id``, ``n_bytes``, the spans removed (``begins``, ``ends``) and the bytes ``kept`` of every row.
 
-    Removed is every byte covered by ``reach`` (28 or more) bytes that also start in a text
+    ``doc_id`` is a bigint. Removed is every byte covered by ``reach`` (28 or more) bytes that also start in a text
     with a smaller ``doc_id``. Texts are UTF-8 bytes; what is kept of them may begin or end
     within a character. A NULL text is an empty one. Rows that share a ``doc_id`` remove
     nothing from each other. A row without one stays whole and removes nothing. Other columns
     are ignored. An empty table gives none.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     texts = rows.where("doc_id IS NOT NULL AND text IS NOT NULL")
     common, seeds = _common_seeds(texts)
     groups = seeds // (GROUP * 16) + 1
@@ -413,7 +430,9 @@ def remove_repeats(docs: DataFrame, *, reach: int = 50) -> DataFrame:
     matched = pieces.groupBy("group").applyInArrow(_match(reach), _SPANS)
     spans = found.where("anchors IS NULL").drop("anchors").unionByName(matched).groupBy("doc_id", "text_key").agg(
         *map(flat, ("begins", "ends")))
-    return rows.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "begins", "ends").mapInArrow(
+    none = F.lit(None).cast("array<int>")
+    others = rows.where("doc_id IS NULL OR text IS NULL").select("doc_id", "text", none.alias("begins"), none.alias("ends"))
+    return texts.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "begins", "ends").union(others).mapInArrow(
         _without, "doc_id long, n_bytes long, begins array<long>, ends array<long>, kept binary")
 
 
