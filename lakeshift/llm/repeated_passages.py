@@ -3,7 +3,7 @@
 Every stretch of ``reach`` bytes has an anchor, its ``SEED`` bytes of least hash, so equal
 stretches have equal anchors. A piece is what the neighbouring stretches with one anchor
 span. Pieces that equal one of an earlier document are settled by their hashes. Where one
-anchor has unlike pieces, these may still share a stretch. They are indexed: a run-length
+anchor has unlike pieces, these may still share a stretch. Those alike on one side of it are indexed: a run-length
 Burrows-Wheeler transform, with the suffixes sampled at both ends of each run and the first
 document of every stretch, streams the pieces backwards and gives the longest match at each
 byte. A match of ``reach`` bytes first held by an earlier document is marked.
@@ -74,7 +74,11 @@ def _some_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
 
 
 def _pieces(data: np.ndarray, bounds: np.ndarray, reach: int, common: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The anchor, hash, text number, begin in the text and size of every piece of a text."""
+    """The anchor, hash, text number, begin in the text and size of every piece of a text.
+
+    The last two bytes of the hash stand for the bytes before and behind the anchor, half of
+    those that a stretch has beside it, or are 0 where the piece has fewer.
+    """
     if len(data) < reach:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
     hashes = _Hashes(data)
@@ -94,7 +98,12 @@ def _pieces(data: np.ndarray, bounds: np.ndarray, reach: int, common: np.ndarray
     opens = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (np.diff(begin) > 1))[:len(begin)])
     last = np.append(opens[1:], len(begin))[:len(opens)] - 1
     first, end, of = begin[opens], begin[last] + reach, text[begin[opens]]
-    return seeds[anchor[opens]], hashes.of(first, end), of, first - bounds[of], end - first
+    at, half = anchor[opens], (reach - SEED + 1) // 2
+    before, behind = np.maximum(at - half, first), np.minimum(at + SEED + half, end)
+    sides = [np.where(whole, hashes.of(*side) % _U(255) + _U(1), _U(0)) for side, whole in (
+        ((before, at), before == at - half), ((at, behind), behind == at + SEED + half))]
+    hashed = (hashes.of(first, end) & ~_U(0xFFFF)) | (sides[0] << _U(8)) | sides[1]
+    return seeds[at], hashed, of, first - bounds[of], end - first
 
 
 def _common_seeds(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -233,7 +242,7 @@ class RunLengthIndex:
 
 
 #: What is known of a piece, next to its text: the document's id and the hash of its text, and its place there.
-PIECE = {"anchor": np.uint32, "hash": np.uint64, "doc_id": np.int64, "text_key": np.int64, "begin": np.int32, "size": np.int32}
+PIECE = {"anchor": np.uint32, "hash": np.uint64, "doc_id": np.int64, "text_key": np.uint32, "begin": np.int32, "size": np.int32}
 _PACKED = "group int, " + ", ".join(f"{name} binary" for name in PIECE)
 _SPANS = "doc_id long, text_key long, begins array<int>, ends array<int>"
 
@@ -284,12 +293,12 @@ def _deal(texts: DataFrame, reach: int, common: np.ndarray, groups: int) -> Data
         for part, data, bounds in _some_texts(batches):
             anchor, hashed, text, begin, size = _pieces(data, bounds, reach, shared.value)
             ids, keys = (part.column(k).to_numpy()[text] for k in (0, 2))
-            order = np.lexsort((ids, hashed))
-            heads = np.append(True, np.diff(hashed[order]) != 0)[:len(order)]
+            order = np.lexsort((ids, hashed, anchor))
+            heads = np.append(True, (np.diff(hashed[order]) != 0) | (np.diff(anchor[order]) != 0))[:len(order)]
             first = np.empty(len(order), np.int64)
             first[order] = ids[order][heads][np.cumsum(heads) - 1]
             group = (anchor % _U(groups)).astype(np.int64)
-            every = {"anchor": (anchor >> _U(32)).astype(np.uint32), "hash": hashed, "doc_id": ids, "text_key": keys,
+            every = {"anchor": (anchor >> _U(32)).astype(np.uint32), "hash": hashed, "doc_id": ids, "text_key": keys.astype(np.uint32),
                      "begin": begin.astype(np.int32), "size": size.astype(np.int32)}
             settled = ids > first
             rows = []
@@ -304,8 +313,21 @@ def _deal(texts: DataFrame, reach: int, common: np.ndarray, groups: int) -> Data
     return texts.mapInArrow(deal, _PACKED)
 
 
+def _shares_side(pieces: dict[str, np.ndarray], shift: np.uint64) -> np.ndarray:
+    """Which pieces have an anchor, and a hash of the bytes on one side of it, in common with an unlike piece."""
+    side = (pieces["hash"] >> shift) & _U(0xFF)
+    key = (pieces["anchor"].astype(np.uint64) << _U(8)) | side
+    order = np.lexsort((pieces["hash"], key))
+    heads = np.flatnonzero(np.append(True, np.diff(key[order]) != 0)[:len(order)])
+    last = np.append(heads[1:], len(order))[:len(heads)] - 1
+    unlike = pieces["hash"][order[heads]] != pieces["hash"][order[last]]
+    shares = np.zeros(len(order), bool)
+    shares[order] = np.repeat(unlike, last - heads + 1)
+    return shares & (side > 0)
+
+
 def _settle(table: pa.Table) -> pa.Table:
-    """Spans of a group's pieces that an earlier document has, and the pieces left ``open`` as others share their anchor."""
+    """Spans of a group's pieces that an earlier document has, and, with their ``anchors``, the pieces to be indexed."""
     whole = np.array([len(h) > 0 for h in table.column("hash").to_pylist()])
     known, new = _unpack(table.filter(pa.array(~whole))), _unpack(table.filter(pa.array(whole)))
     order = np.lexsort((new["doc_id"], new["hash"], new["anchor"]))
@@ -313,8 +335,7 @@ def _settle(table: pa.Table) -> pa.Table:
     anchors = np.append(True, np.diff(new["anchor"]) != 0)[:len(order)]
     hashes = anchors | np.append(True, np.diff(new["hash"]) != 0)[:len(order)]
     settled = new["doc_id"] > new["doc_id"][hashes][np.cumsum(hashes) - 1]
-    kinds = np.add.reduceat(hashes.astype(np.int64), np.flatnonzero(anchors)) if len(order) else hashes
-    open_ = ~settled & (kinds[np.cumsum(anchors) - 1] > 1)
+    open_ = ~settled & (_shares_side(new, _U(8)) | _shares_side(new, _U(0)))
     doc_id, text_key, begin, size = (np.append(known[n], new[n][settled]) for n in ("doc_id", "text_key", "begin", "size"))
     rows = [row | {"anchors": None} for row in _listed_spans(doc_id, text_key, begin, begin + size)]
     left = {name: values[open_] for name, values in new.items()}
@@ -415,7 +436,7 @@ def remove_repeats(docs: DataFrame, *, reach: int = 50) -> DataFrame:
     nothing from each other. A row without one stays whole and removes nothing. Other columns
     are ignored. An empty table gives none.
     """
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    rows = docs.select("doc_id", "text", F.crc32("text").alias("text_key"))
     texts = rows.where("doc_id IS NOT NULL AND text IS NOT NULL")
     common, seeds = _common_seeds(texts)
     groups = seeds // (GROUP * 16) + 1
