@@ -186,6 +186,13 @@ def _signatures(texts: DataFrame, weights: np.ndarray) -> DataFrame:
     return texts.select("id", "text").mapInArrow(draw, "id long, samples array<int>, marks array<tinyint>")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` from a file of their own, so that Spark knows their size and sends few of them to the texts, not the reverse."""
+    path = f"{shared_root(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose texts have a weighted Jaccard similarity of ``least`` or more."""
     table = texts.sparkSession.sparkContext.broadcast(weights)
@@ -200,7 +207,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: flo
             yield b.select([0, 1]).filter(pa.array(common >= least * (total - common)))
 
     x, y = (texts.select(F.col("id").alias(i), F.col("text").alias(t)) for i, t in (("a", "x"), ("b", "y")))
-    both = pairs.join(y, "b").join(x, "a")
+    pairs = _stored(pairs)
+    both = pairs.join(y, "b").join(x.join(pairs.select("a").distinct(), "a", "left_semi"), "a")
     return both.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
@@ -224,6 +232,19 @@ def connect(links: DataFrame) -> DataFrame:
             return classes
 
 
+def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after further ``links``, of which only those between two classes matter."""
+    ends = links
+    for end in ("a", "b"):
+        ends = ends.join(classes.select(F.col("id").alias(end), F.col("class").alias(f"{end}_class")), end, "left")
+    between = ends.select(*(F.coalesce(f"{end}_class", end).alias(end) for end in ("a", "b"))).where("a != b").distinct()
+    merged = _stored(connect(between)).withColumnRenamed("class", "least")
+    # A text that was alone until now is a class of its own.
+    moved = classes.join(merged.withColumnRenamed("id", "class"), "class", "left").select(
+        "id", F.coalesce("least", "class").alias("class"))
+    return moved.unionByName(merged.join(classes, "id", "left_anti").select("id", F.col("least").alias("class")))
+
+
 def _agreeing(members: DataFrame, pivots: DataFrame, marks: DataFrame, least: float) -> DataFrame:
     """Members ``b`` and pivots ``a`` of one band but two classes whose samples ``agree`` often enough.
 
@@ -266,7 +287,7 @@ def _search(banded: DataFrame, marks: DataFrame, texts: DataFrame, weights: np.n
     left = banded.join(size.select("band", "a"), "band").checkpoint()
     links = _similar(left.where("a != id").select("a", F.col("id").alias("b")).distinct(), texts, weights, least).checkpoint()
     left = left.select("band", "id")
-    classes = connect(links)
+    classes = _stored(connect(links))
     turn = 0
     while True:
         known = left.join(classes, "id", "left").select("band", "id", F.coalesce("class", "id").alias("class"))
@@ -288,8 +309,7 @@ def _search(banded: DataFrame, marks: DataFrame, texts: DataFrame, weights: np.n
         new = _similar(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                        texts, weights, least).checkpoint()
         if not new.isEmpty():
-            links = links.unionByName(new)
-            classes = connect(links)
+            classes = _stored(_joined(classes, new))
         left = left.select("band", "id")
         turn += 1
 
@@ -306,8 +326,8 @@ def _text_classes(docs: DataFrame, least: float) -> DataFrame:
     """
     path = f"{shared_root(docs.sparkSession)}/texts-{uuid.uuid4().hex}"
     known = docs.where(F.col("text").isNotNull()).select("doc_id", "text", _text_key().alias("key"))
-    firsts = known.groupBy(F.col("key").alias("first_key")).agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("rows")).checkpoint()
+    firsts = _stored(known.groupBy(F.col("key").alias("first_key")).agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("rows")))
     known.join(firsts, (F.col("key") == F.col("first_key")) & F.col("doc_id").eqNullSafe(F.col("first_id"))).select(
         "key", "doc_id", "rows", F.lower("text").alias("text")).withColumn(
         "id", F.monotonically_increasing_id()).write.parquet(path)  # fixes the ids; the texts are read several times
@@ -347,9 +367,9 @@ def classify(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
 
 def keep_one(docs: DataFrame, *, least: float = 0.8) -> DataFrame:
     """One row of each class, that with the least ``doc_id``, with all its columns; every row with a NULL text stays."""
-    first = _text_classes(docs, least).groupBy("class").agg(F.min(F.struct(
+    first = _stored(_text_classes(docs, least).groupBy("class").agg(F.min(F.struct(
         F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key")).alias("first")).select(
-        F.col("first.doc_id").alias("first_id"), F.col("first.key").alias("first_key"))
+        F.col("first.doc_id").alias("first_id"), F.col("first.key").alias("first_key")))
     kept = docs.where(F.col("text").isNotNull()).withColumn("text_key", _text_key()).join(
         first, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_key") == F.col("first_key")), "left_semi")
     return kept.dropDuplicates(["text_key"]).drop("text_key").unionByName(docs.where(F.col("text").isNull()))
