@@ -32,16 +32,15 @@ def effective() -> Column:
 
 
 def latest_first(t: str = "_t") -> list[Column]:
-    """Greatest effective time ``t``, then the greater amount (NULL lowest).
+    """Greatest effective time ``t``, then amount, creation time, user and update time, NULL lowest.
 
-    Versions still tied are ordered by user, creation time and update time, so
-    the pick is the same whatever order rows arrive in.
+    The pick is the same whatever order rows arrive in.
     """
     return [
         F.col(t).desc_nulls_last(),
         F.col("adjustment_amount").desc_nulls_last(),
-        F.col("user_id").asc_nulls_last(),
         F.col("created_at").desc_nulls_last(),
+        F.col("user_id").desc_nulls_last(),
         F.col("updated_at").desc_nulls_last(),
     ]
 
@@ -108,8 +107,8 @@ SELECT strftime(created_at, '%Y') AS year, strftime(created_at, '%m') AS month,
 FROM (SELECT *, coalesce(updated_at, created_at) AS t FROM adjustment_cash)
 WHERE t >= TIMESTAMP '{first} 00:00:00' AND t < TIMESTAMP '{last_exclusive} 00:00:00'
 QUALIFY row_number() OVER (PARTITION BY adjustment_id
-        ORDER BY t DESC, adjustment_amount DESC NULLS LAST, user_id ASC NULLS LAST,
-                 created_at DESC, updated_at DESC NULLS LAST) = 1
+        ORDER BY t DESC, adjustment_amount DESC NULLS LAST, created_at DESC,
+                 user_id DESC NULLS LAST, updated_at DESC NULLS LAST) = 1
 """
 
 
@@ -153,5 +152,5 @@ UNPARTITIONED_UPSERT_SQL = """
 SELECT adjustment_id, adjustment_amount, user_id, created_at, updated_at FROM adjustment_cash
 QUALIFY row_number() OVER (PARTITION BY adjustment_id
         ORDER BY coalesce(updated_at, created_at) DESC, adjustment_amount DESC NULLS LAST,
-                 user_id ASC NULLS LAST, created_at DESC, updated_at DESC NULLS LAST) = 1
+                 created_at DESC, user_id DESC NULLS LAST, updated_at DESC NULLS LAST) = 1
 """
