@@ -35,6 +35,8 @@ _DRAWS = 1 << 16
 _IN_WORD = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 _BYTE = np.where(_IN_WORD, np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64), np.uint64(0))
 _POWER = np.multiply.accumulate(np.full(1 << 16, 0x9E3779B97F4A7C15, np.uint64))
+#: So many short rows at most are sent to every task, where their texts would have to move otherwise.
+SENT_ROWS = 500_000
 #: Texts whose shingles are made at a time.
 _TEXTS = 32
 
@@ -190,7 +192,22 @@ def _stored(rows: DataFrame) -> DataFrame:
     """``rows`` from a file of their own, so that Spark knows their size and sends few of them to the texts, not the reverse."""
     path = f"{shared_root(rows.sparkSession)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return F.broadcast(stored) if stored.count() <= SENT_ROWS else stored
+
+
+def _likely(pairs: DataFrame, marks: DataFrame, least: float) -> DataFrame:
+    """The pairs whose samples agree often enough for a similarity of ``least``, so that few texts are compared."""
+    own, other = (marks.select(F.col("id").alias(i), F.col("marks").alias(m)) for i, m in (("a", "x"), ("b", "y")))
+    equal = F.zip_with("x", "y", lambda x, y: (x == y).cast("int"))
+    agree = F.aggregate(equal, F.lit(0), lambda total, one: total + one)
+    return pairs.join(own, "a").join(other, "b").where(agree >= _enough(least)).select("a", "b")
+
+
+def _enough(least: float) -> float:
+    """Two texts with a similarity of ``least`` agree in that share of their samples, less four standard deviations."""
+    samples = BANDS * ROWS
+    return samples * least - 4 * (samples * least * (1 - least)) ** 0.5
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
@@ -249,11 +266,9 @@ def _agreeing(members: DataFrame, pivots: DataFrame, marks: DataFrame, least: fl
     """Members ``b`` and pivots ``a`` of one band but two classes whose samples ``agree`` often enough.
 
     A band's pivots, at most ``PIVOTS``, travel as one value, so the join returns each
-    member once. Two texts with a similarity of ``least`` agree in that share of their
-    samples, give or take; four standard deviations less is still enough here.
+    member once.
     """
-    samples = BANDS * ROWS
-    enough = samples * least - 4 * (samples * least * (1 - least)) ** 0.5
+    samples, enough = BANDS * ROWS, _enough(least)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -285,7 +300,8 @@ def _search(banded: DataFrame, marks: DataFrame, texts: DataFrame, weights: np.n
     """
     size = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("a")).where("n > 1")
     left = banded.join(size.select("band", "a"), "band").checkpoint()
-    links = _similar(left.where("a != id").select("a", F.col("id").alias("b")).distinct(), texts, weights, least).checkpoint()
+    pairs = left.where("a != id").select("a", F.col("id").alias("b")).distinct()
+    links = _similar(_likely(pairs, marks, least), texts, weights, least).checkpoint()
     left = left.select("band", "id")
     classes = _stored(connect(links))
     turn = 0
