@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -40,6 +41,8 @@ OTHER_NAMES = set("ad ads adv advert advertisement alert aside author banner bio
                   "privacy promo promoted promotion reactions recommended related replies reply respond responses rss "
                   "search share sharing sidebar signup site skip social sponsor sponsored subscribe subscription tags "
                   "taboola teaser toc toolbar topbar warning widget widgets".split())
+#: Names of adverts, which may also stand inside a paragraph.
+ADVERT_NAMES = set("ad ads adv advert advertisement promo promoted promotion sponsor sponsored".split())
 ARTICLE_NAMES = set("article articlebody body blog content entry hentry main post story text".split())
 
 
@@ -51,6 +54,7 @@ class _Page(HTMLParser):
         self.tag, self.parent, self.names, self.known = ["#page"], [0], [set()], [None]
         self.runs: list[tuple[int, str | None, bool]] = []  # element, text or None at a block's edge, inside a link
         self.open, self.hidden, self.links = [0], 0, 0
+        self.places = defaultdict(list)  # of each tag's open elements in ``open``
 
     def handle_starttag(self, tag, attrs):
         if self.hidden and tag not in IN_HEAD:
@@ -70,28 +74,49 @@ class _Page(HTMLParser):
         said = " ".join(given.get(k, "") for k in ("class", "id", "role", "aria-label"))
         self.names.append({w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", said)} | ({tag} if block else set()))
         self.known.append(given.get("data-part"))
+        self.places[tag].append(len(self.open))
         self.open.append(len(self.tag) - 1)
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
-        if block:
+        if block and not self.hidden:  # what is not shown does not part the text around it
             self.runs.append((self.open[-1], None, False))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
+        if self.hidden and tag not in VOID:  # an empty icon or frame, which hides nothing after it
+            self._close(tag)
 
     def _close(self, tag, *barriers):
-        for k in range(len(self.open) - 1, 0, -1):
-            name = self.tag[self.open[k]]
-            if name == tag:
-                for e in self.open[k:]:
-                    self.hidden -= self.tag[e] in HIDDEN
-                    self.links -= self.tag[e] == "a"
-                del self.open[k:]
-                if tag not in INLINE:
-                    self.runs.append((self.open[-1], None, False))
-                return
-            if name in barriers:
-                return
+        """End the innermost open ``tag`` and all inside it, unless one of ``barriers`` is open inside it."""
+        if not self.places[tag]:
+            return
+        k = self.places[tag][-1]
+        if any(self.places[b] and self.places[b][-1] > k for b in barriers):
+            return
+        for e in self.open[k:]:
+            self.places[self.tag[e]].pop()
+            self.hidden -= self.tag[e] in HIDDEN
+            self.links -= self.tag[e] == "a"
+        del self.open[k:]
+        if tag not in INLINE and tag not in HIDDEN and not self.hidden:
+            self.runs.append((self.open[-1], None, False))
+
+    def _after(self, start, end):
+        """``end``, or where markup that begins at ``start`` ends if it is broken: it is never text."""
+        return end if end >= 0 else self.rawdata.find(">", start) + 1 or len(self.rawdata)
+
+    def parse_starttag(self, i):
+        return self._after(i, super().parse_starttag(i))
+
+    def parse_endtag(self, i):
+        return self._after(i, super().parse_endtag(i))
+
+    def parse_html_declaration(self, i):
+        return self._after(i, -1)
+
+    def parse_comment(self, i, report=1):
+        end = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL).match(self.rawdata, i)
+        return end.end()
 
     def handle_endtag(self, tag):
         self._close(tag)
@@ -111,17 +136,24 @@ def parse(html: str | None) -> _Page:
 
 
 def _blocks(page: _Page) -> list[int]:
-    """For every element the block element that decides for it: itself, or the one around an inline element."""
+    """For every element the one that decides for it: itself, or the block around an inline element.
+
+    Inline adverts decide for themselves.
+    """
     out = [0]
     for e in range(1, len(page.tag)):
-        out.append(out[page.parent[e]] if page.tag[e] in INLINE else e)
+        out.append(out[page.parent[e]] if page.tag[e] in INLINE and not page.names[e] & ADVERT_NAMES else e)
     return out
 
 
 def describe(page: _Page) -> np.ndarray:
-    """One row of features for each element."""
+    """One row of features for each element.
+
+    Names of other parts say nothing on an element around the page's main part, like
+    ``has-sidebar`` on the body, and are not counted there.
+    """
     n = len(page.tag)
-    chars, linked, stops, tags, paragraphs, fields = (np.zeros(n) for _ in range(6))
+    chars, linked, stops, tags, paragraphs, fields, cores = (np.zeros(n) for _ in range(7))
     for e, text, link in page.runs:
         if text:
             size = len(text.strip())
@@ -131,23 +163,30 @@ def describe(page: _Page) -> np.ndarray:
     parent = page.parent
     children, place, depth = np.zeros(n), np.zeros(n), np.zeros(n)
     others = np.array([len(w & OTHER_NAMES) for w in page.names], float)
-    above, articles = np.zeros(n), np.array([len(w & ARTICLE_NAMES) for w in page.names], float)
+    above, within, articles = np.zeros(n), np.zeros(n), np.array([len(w & ARTICLE_NAMES) for w in page.names], float)
     for e in range(1, n):
         p = parent[e]
         place[e] = children[p]
         children[p] += 1
         depth[e] = depth[p] + 1
-        above[e] = above[p] + others[p]
         tags[e] = 1
         paragraphs[e] = page.tag[e] == "p"
         fields[e] = page.tag[e] in ("input", "label", "form")
+        within[e] = within[p] or page.tag[p] in ("article", "main")
+    core = np.array([t in ("h1", "article", "main") and not o for t, o in zip(page.tag, others, strict=True)], float)
     for e in range(n - 1, 0, -1):
-        for total in (chars, linked, stops, tags, paragraphs, fields):
+        cores[parent[e]] += core[e]
+        for total in (chars, linked, stops, tags, paragraphs, fields, cores):
             total[parent[e]] += total[e]
+    share = chars / max(chars[0], 1)
+    around = np.array([t in ("html", "body") for t in page.tag]) | (share >= 0.9) | ((share >= 0.5) & (cores > 0))
+    others[around] = 0
+    for e in range(1, n):
+        above[e] = above[parent[e]] + others[parent[e]]
     siblings = children[parent]
     size = np.maximum(chars, 1)
     return np.stack([np.log1p(chars), linked / size, stops / size, tags / size, np.log1p(paragraphs), fields,
-                     depth, place / np.maximum(siblings, 1), np.log1p(siblings), chars / max(chars[0], 1), others, above,
+                     depth, place / np.maximum(siblings, 1), np.log1p(siblings), share, others, above, within, np.minimum(cores, 1),
                      articles, np.array([t in ("p", "h1", "h2", "h3", "blockquote", "pre") for t in page.tag], float),
                      (chars / size[parent])], 1)
 
@@ -201,6 +240,8 @@ def sample_layout(rng: random.Random) -> str:
 
     def block() -> str:
         kind = rng.random()
+        if kind < 0.05:
+            return f"<p>{words(5, 60)} <span data-part='other' class='{rng.choice(adverts)}'>{words(1, 12)}</span> {words(5, 60)}</p>"
         if kind < 0.75:
             return f"<p>{rng.choice(['', '<b>'])}{words(1, 120)}" + rng.choice(["</p>", "</p>", "<br>"])
         if kind < 0.85:
@@ -209,18 +250,26 @@ def sample_layout(rng: random.Random) -> str:
             return "<ul>" + "".join(f"<li>{words(2, 20)}</li>" for _ in range(rng.randint(1, 5))) + "</ul>"
         return rng.choice([f"<blockquote>{words(5, 40)}</blockquote>", f"<table><tr><td>{words(1, 9)}</td></tr></table>"])
 
+    adverts = sorted(ADVERT_NAMES)
     kinds = ["ad", "promo", "notice", "cookie-notice", "newsletter", "share", "related", "comments", "sidebar", "search"]
     body = [f"<h1>{words(2, 12)}</h1>" if rng.random() < 0.9 else "", *(block() for _ in range(rng.randint(1, 12)))]
     for _ in range(rng.choice([0, 0, 1, 2])):
         body.insert(rng.randint(1, len(body)), other(rng.choice(kinds)))
     tag, name = rng.choice([("article", ""), ("article", ""), ("main", ""), ("div", " class='content'"), ("div", " id='main'"),
                             ("section", " class='post-body'"), ("div", "")])
+    if tag in ("article", "main") and rng.random() < 0.3:
+        body[0] = f"<header>{body[0]}</header>"
     page = f"<{tag}{name} data-part='main'>{''.join(body)}</{tag}>"
     before = [other(k) for k in ["header", "nav", *rng.sample(kinds, 2)] if rng.random() < 0.6]
     after = [other(k) for k in [*rng.sample(kinds, 3), "footer"] if rng.random() < 0.6]
     for _ in range(rng.choice([0, 0, 1, 2])):
         page = f"<div{rng.choice(['', ' class=wrapper'])}>{page}</div>"
-    return f"<html><head><title>x</title></head><body>{''.join(before)}{page}{''.join(after)}</body></html>"
+    page = "".join([*before, page, *after])
+    misleading = ["", "", " class='page has-sidebar header-fixed'", " id='nav-page'", " class='with-comments menu-open'"]
+    if rng.random() < 0.3:
+        wrapper = rng.choice(["form", "div"])
+        page = f"<{wrapper}{rng.choice(misleading)}>{page}</{wrapper}>"
+    return f"<html><head><title>x</title></head><body{rng.choice(misleading)}>{page}</body></html>"
 
 
 def train(layouts: int = 500) -> BoostedTrees:
