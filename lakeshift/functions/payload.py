@@ -18,14 +18,25 @@ from lakeshift.operators.positions import group_positions
 PAYLOAD_SCHEMA = "map<string, map<string, string>>"
 
 
-def parse_payload(body: Column) -> Column:
-    """Parse a body as a map of columns to maps of row labels to value text.
+def parse_payload(body: Column, schema: str = PAYLOAD_SCHEMA) -> Column:
+    """Parse a body as a map of columns to maps of row labels to value text, or as another ``schema``.
 
     Values keep their JSON text (numbers as written, strings unquoted). A body
-    that is not such an object (cut off, an array, a scalar) parses to NULL.
+    that is not wholly such a value (cut off, an array, a scalar, followed by
+    anything but white space) parses to NULL.
     """
-    parsed = F.from_json(body, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.when(body.rlike(r"\}\s*$"), parsed)  # the parser itself ignores text after the object
+    # The parser ignores what follows a value, so the body is followed by one that must be reached.
+    end = F.xxhash64(body)
+    whole = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":'), end.cast("string"), F.lit("}")),
+                        "body string, end bigint", {"mode": "PERMISSIVE"})
+    return F.when(whole["end"] == end, F.from_json(body, schema, {"mode": "PERMISSIVE"}))
+
+
+def typed_value(text: Column, spark_type: str) -> Column:
+    """A value's text as ``spark_type``, NULL if it does not fit; a whole number may be written as 7.0."""
+    if spark_type in ("int", "bigint", "long"):
+        text = F.regexp_replace(text, r"^([+-]?[0-9]+)\.0+$", "$1")
+    return text.try_cast(spark_type)
 
 
 def payload_rows(
@@ -50,9 +61,7 @@ def payload_rows(
 
     def value(name: str, spark_type: str) -> Column:
         text = F.try_element_at(F.try_element_at(F.col("_m"), F.lit(name)), F.col("row_label"))
-        if spark_type in ("int", "bigint", "long"):  # a whole number may be written as 7.0
-            text = F.regexp_replace(text, r"^([+-]?[0-9]+)\.0+$", "$1")
-        return text.try_cast(spark_type).alias(name)
+        return typed_value(text, spark_type).alias(name)
 
     values = [value(name, spark_type) for name, spark_type in columns.items()]
     return exploded.select(*keep, "row_label", *values), quarantine

@@ -298,7 +298,8 @@ def test_numbers_keep_every_digit(spark):
 def test_payloads_keep_null_columns_and_whole_numbers(spark):
     from lakeshift.functions.payload import payload_rows
 
-    bodies = [(1, '{"id": {"0": "7.0"}, "x": null}'), (2, '{"id": {"0": "1"}} stray')]  # made up for the test
+    bodies = [(1, '{"id": {"0": "7.0"}, "x": null}'), (2, '{"id": {"0": "1"}} stray'),
+              (3, '{"id": {"0": "1"}} x}'), (4, '{"id": {"0": "1"}} {"id": {"0": "2"}}'), (5, "")]  # made up for the test
     rows, bad = payload_rows(spark.createDataFrame(bodies, "p bigint, body string"), "body", ["p"], {"id": "bigint"})
     assert [tuple(r) for r in rows.collect()] == [(1, "0", 7)]
-    assert [r["p"] for r in bad.collect()] == [2]
+    assert sorted(r["p"] for r in bad.collect()) == [2, 3, 4, 5]
