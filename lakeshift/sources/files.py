@@ -95,8 +95,16 @@ def read_delimited(
 def read_json_records(
     spark: SparkSession, path: str, schema: str | None = None, options: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """JSON Lines or a one-line array of records; malformed content fails the read."""
-    reader = spark.read.options(mode="FAILFAST", **dict(options or {}))
+    """JSON Lines, or an array of records over one or more lines; malformed content fails the read.
+
+    The first line with content tells an array, unless ``options`` set ``multiLine``, so all
+    files of one read must have the same form. JSON Lines stay splittable.
+    """
+    opts = dict(options or {})
+    if "multiline" not in {name.lower() for name in opts}:
+        first = spark.read.text(path).where(F.col("value").rlike(r"\S")).head()
+        opts["multiLine"] = str(bool(first) and first["value"].lstrip("\ufeff \t\r").startswith("[")).lower()
+    reader = spark.read.options(mode="FAILFAST", **opts)
     if schema:
         reader = reader.schema(schema)
     return lower_case_names(reader.json(path))

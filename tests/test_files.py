@@ -63,12 +63,12 @@ def test_tsv_header_is_lower_cased_and_integers_inferred(spark, tmp_path):
 @pytest.mark.parametrize("body", [
     '{"store_id": "0001", "rating": 4.5, "tags": []}\n{"store_id": "0002", "rating": null, "tags": ["a"]}\n',
     '[{"store_id": "0001", "rating": 4.5, "tags": []}, {"store_id": "0002", "rating": null, "tags": ["a"]}]',
+    '\n[\n  {"store_id": "0001", "rating": 4.5,\n   "tags": []},\n  {"store_id": "0002", "rating": null, "tags": ["a"]}\n]\n',
 ])
 def test_json_lines_or_array_of_records(spark, tmp_path, body):
     path = tmp_path / "store_profile.json"
     path.write_text(body, encoding="utf-8")
-    opts = {"multiLine": "true"} if body.startswith("[") else {}
-    df = read_json_records(spark, local(path), "store_id string, rating double, tags array<string>", opts)
+    df = read_json_records(spark, local(path), "store_id string, rating double, tags array<string>")
     assert sorted(tuple(r) for r in df.collect()) == [("0001", 4.5, []), ("0002", None, ["a"])]
 
 
