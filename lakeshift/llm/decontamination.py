@@ -80,15 +80,18 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, *kept: Column, words_ea
     """The columns ``kept`` of every row with ``n_words``, ``n_hit`` and the sorted ``items`` found in its text.
 
     ``n_hit`` counts the words inside any occurrence of a window. A NULL text has no words.
+    Rows may repeat a ``doc_id`` or have none, and empty tables give no hits.
     """
     shared_root(docs.sparkSession)
     wanted = phrases(items, words_each).checkpoint()
-    found = find_passages(docs, wanted).join(_small(wanted), "phrase")
+    # Rows may share a number: what is found for one is confirmed in the text of each.
+    number = F.coalesce("doc_id", F.lit(-1)).alias("number")
+    found = find_passages(docs.select(number.alias("doc_id"), "text"), wanted).join(_small(wanted), "phrase")
     per_doc = found.groupBy(F.col("doc_id").alias("found_doc")).agg(F.sort_array(F.collect_list(F.struct(
         "start", F.size("phrase").alias("length"), "phrase", "items"))).alias("found"))
     words = terms(F.coalesce("text", F.lit("")))
-    rows = docs.select(F.struct(*kept).alias("kept"), "doc_id", "text").join(
-        per_doc, F.col("doc_id") == F.col("found_doc"), "left").select("kept", words.alias("words"), "found")
+    rows = docs.select(F.struct(*kept).alias("kept"), number, "text").join(
+        per_doc, F.col("number") == F.col("found_doc"), "left").select("kept", words.alias("words"), "found")
     exact = F.filter("found", lambda m: F.translate(F.array_join(F.slice(
         F.col("words"), m["start"] + 1, m["length"]), " "), UPPER, LOWER) == F.array_join(m["phrase"], " "))
     zero = F.struct(F.lit(0).alias("end"), F.lit(0).alias("hit"))

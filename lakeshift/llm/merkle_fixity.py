@@ -54,8 +54,9 @@ def _differing(ours: DataFrame, theirs: DataFrame, keys: list[str]) -> DataFrame
 def audit(records: DataFrame, replica: DataFrame) -> DataFrame:
     """Records that are not the same in both: ``archive``, ``offset``, ``record_id``, ``finding``.
 
-    ``finding`` is ``altered``, ``missing`` (not in the replica at that place) or
-    ``unexpected`` (only there). Equal archives give no rows.
+    ``finding`` is ``altered``, ``missing`` (not in the replica at that place, or fewer
+    times) or ``unexpected`` (only there, or more often). Equal archives give no rows, and
+    so do empty ones.
     """
     ours, theirs = hash_records(records), hash_records(replica)
     trees = [build_tree(ours), build_tree(theirs)]
@@ -72,6 +73,8 @@ def audit(records: DataFrame, replica: DataFrame) -> DataFrame:
         suspects = _differing(one, other, ["archive", "range"]).select("archive", "range").checkpoint()
     inside = [x.withColumn("range", F.floor(F.col("offset") / RANGE_BYTES)).join(
         suspects, ["archive", "range"], "left_semi") for x in (ours, theirs)]
-    found = _differing(*inside, ["archive", "offset", "record_id"])
-    return found.select("archive", "offset", "record_id", F.when(F.col("other").isNull(), "missing").when(
-        F.col("hash").isNull(), "unexpected").otherwise("altered").alias("finding"))
+    place = ["archive", "offset", "record_id"]
+    surplus = inside[0].withColumn("n", F.lit(1)).unionByName(inside[1].withColumn("n", F.lit(-1))).groupBy(
+        *place, "hash").agg(F.sum("n").alias("n")).where("n != 0")
+    return surplus.groupBy(*place).agg(F.max("n").alias("most"), F.min("n").alias("least")).select(
+        *place, F.when(F.col("least") > 0, "missing").when(F.col("most") < 0, "unexpected").otherwise("altered").alias("finding"))

@@ -80,10 +80,13 @@ def judge_candidates(found: DataFrame, copied_owners: int = COPIED_OWNERS) -> Da
 
 
 def redact(docs: DataFrame, judged: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every live-looking value replaced by ``mark``; a column ``n_chars`` follows the text."""
+    """``docs`` with every live-looking value replaced by ``mark``; a column ``n_chars`` follows the text.
+
+    Rows that share a ``doc_id``, or have none, also lose each other's live-looking values.
+    """
     live = judged.where("live").groupBy(F.col("doc_id").alias("secret_doc")).agg(
         F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False).alias("secrets"))
-    row = docs.select(F.struct("*").alias("d")).join(live, F.col("d.doc_id") == F.col("secret_doc"), "left")
+    row = docs.select(F.struct("*").alias("d")).join(live, F.col("d.doc_id").eqNullSafe(F.col("secret_doc")), "left")
     clean = F.when(F.col("secrets").isNull(), F.col("d.text")).otherwise(F.aggregate(
         "secrets", F.col("d.text"), lambda t, s: F.replace(t, s["value"], F.lit(mark))))
     changed = row.select(F.col("d").withField("text", clean).alias("d"))
