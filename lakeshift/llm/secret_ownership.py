@@ -26,24 +26,40 @@ BASE = ("assign", "access", "hex")
 COPIED_OWNERS = 3
 
 
+def _running(start: Column, lengths: Column) -> Column:
+    """``start``, and its sum with the lengths up to each one."""
+    return F.aggregate(lengths, F.array(start), lambda acc, n: F.concat(acc, F.array(F.element_at(acc, -1) + n)))
+
+
+def _ends(lengths: Column) -> Column:
+    """The sum of the lengths up to each one.
+
+    A growing array is copied at each step, so the sums are taken in blocks of about
+    the root of the number of lengths, each from where the blocks before it end.
+    """
+    zero = F.lit(0)
+
+    def of_blocks(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, zero, lambda x, y: x + y))
+        return let(_running(zero, totals), lambda starts: F.flatten(F.transform(
+            blocks, lambda b, i: F.slice(_running(F.get(starts, i), b), F.lit(2), F.size(b)))))
+
+    def blocks(of: Column) -> Column:
+        each = F.ceil(F.sqrt(F.size(of))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(of), each), lambda first: F.slice(of, first, each))
+
+    return let(lengths, lambda of: let(blocks(of), of_blocks))
+
+
 def _spans(text: Column, kind: str) -> Column:
     """Matches of one kind with start and end in characters: the pieces between matches give the places."""
     pattern, group, least = KINDS[kind]
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
     def place(pieces: Column, matches: Column, values: Column) -> Column:
-        def step(acc: Column, m: Column) -> Column:
-            start = acc["at"] + m["before"]
-            end = start + m["length"]
-            return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(
-                F.struct(start.alias("start"), end.alias("end")))).alias("spans"))
-
-        lengths = F.transform(matches, lambda m, i: F.struct(
-            F.length(F.get(pieces, i)).alias("before"), F.length(m).alias("length")))
-        spans = F.aggregate(lengths, empty, step, lambda acc: acc["spans"])
-        return let(spans, lambda s: F.filter(F.transform(values, lambda v, i: F.struct(
-            F.get(s, i)["start"].alias("start"), F.lit(list(KINDS).index(kind)).alias("rank"),
-            F.get(s, i)["end"].alias("end"), v.alias("value"))), lambda x: F.length(x["value"]) >= least))
+        steps = F.transform(matches, lambda m, i: F.length(F.get(pieces, i)) + F.length(m))
+        return let(_ends(steps), lambda ends: F.filter(F.transform(values, lambda v, i: F.struct(
+            (F.get(ends, i) - F.length(F.get(matches, i))).alias("start"), F.lit(list(KINDS).index(kind)).alias("rank"),
+            F.get(ends, i).alias("end"), v.alias("value"))), lambda x: F.length(x["value"]) >= least))
 
     found = let(F.struct(F.split(text, pattern).alias("p"), find_all(text, pattern).alias("m"),
                          find_all(text, pattern, group).alias("v")), lambda x: place(x["p"], x["m"], x["v"]))
