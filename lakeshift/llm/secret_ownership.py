@@ -129,10 +129,12 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(some, lambda x: F.concat_ws(
             ":", F.get(names, x["rank"]), x["start"].cast("string"), x["end"].cast("string"))), ",")
 
+    def count_of(rank: int) -> Column:
+        return F.size(F.filter("s", lambda x: x["rank"] == rank)).cast("long")
+
     return found.select("row", "doc_id").join(judged, "row", "left").select("doc_id", spans.alias("s")).select(
         "doc_id",
-        *(F.size(F.filter("s", lambda x, k=k: x["rank"] == k)).cast("long").alias(f"n_{name}")
-          for k, name in enumerate(BASE)),
+        *(count_of(k).alias(f"n_{name}") for k, name in enumerate(BASE)),
         F.sha2(joined(base), 256).alias("base_sha256"),
         joined(F.filter("s", lambda x: (x["rank"] < len(BASE)) | x["live"])).alias("spans"),
         F.size(F.filter("s", lambda x: x["live"])).cast("long").alias("n_live"))
