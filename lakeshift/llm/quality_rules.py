@@ -19,13 +19,13 @@ from lakeshift.workspace import read_table
 
 #: Characters that count as symbols.
 SYMBOLS = "#*$%&|<>"
-#: Ratios that the learned rules may test, from the counts of ``text_statistics``.
+#: Ratios that the learned rules may test, from the counts of ``text_statistics``; NULL for a text without words.
 FEATURES = {
-    "symbols_per_word": lambda s: s["n_symbols"] / s["n_words"],
-    "duplicate_line_share": lambda s: s["n_dup_lines"] / s["n_lines"],
-    "repeated_word_share": lambda s: s["n_repeat_words"] / s["n_words"],
-    "mean_word_length": lambda s: s["word_chars"] / s["n_words"],
-    "capital_share": lambda s: s["n_capitals"] / s["word_chars"],
+    "symbols_per_word": lambda s: F.try_divide(s["n_symbols"], s["n_words"]),
+    "duplicate_line_share": lambda s: F.try_divide(s["n_dup_lines"], s["n_lines"]),
+    "repeated_word_share": lambda s: F.try_divide(s["n_repeat_words"], s["n_words"]),
+    "mean_word_length": lambda s: F.try_divide(s["word_chars"], s["n_words"]),
+    "capital_share": lambda s: F.try_divide(s["n_capitals"], s["word_chars"]),
 }
 
 
