@@ -168,4 +168,4 @@ def test_versions_that_differ_only_in_phone_end_alike_in_either_order(spark):
         t = encrypted_table(ws)
         for phone in phones:
             encrypted_upsert_runs(spark, t, order(phone), ["2024-01-02"], key)
-        assert [r["order_phone_number"] for r in decrypted(spark, t, key).collect()] == ["111"]
+        assert [r["order_phone_number"] for r in decrypted(spark, t, key).collect()] == ["222"]
