@@ -22,8 +22,10 @@ from lakeshift.workspace import read_table, shared_root
 
 WORDS = 5
 BANDS, ROWS = 12, 3
-#: Texts of a band that are compared with the others in one turn.
+#: Texts of a band's largest class that are compared with its other texts in one turn.
 PIVOTS = 32
+#: Texts of a band that travel as one value when all of them are compared with each other.
+BLOCK = 256
 #: Document frequencies are counted for this many groups of shingles, whatever the corpus size.
 GROUPS = 1 << 16
 #: The weight of a shingle that every text holds, next to 1 for the rarest, in steps of ``WEIGHT_STEP``.
@@ -170,7 +172,7 @@ class Sampler:
 
 
 def _signatures(texts: DataFrame, weights: np.ndarray) -> DataFrame:
-    """The samples of every text with a word, and their last bytes as ``marks``, enough to tell samples apart."""
+    """The samples of every text with a word, their last bytes as ``marks``, enough to tell samples apart, and its weight."""
     table = texts.sparkSession.sparkContext.broadcast(weights)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,14 +180,41 @@ def _signatures(texts: DataFrame, weights: np.ndarray) -> DataFrame:
         for b in _few(batches):
             words, sizes = word_hashes(b.column(1))
             keys, counts = shingles(words, sizes)
-            drawn = sampler.draw(keys, _weigh(keys, counts, table.value), b.num_rows)[sizes > 0]
+            weighed = _weigh(keys, counts, table.value)
+            drawn = sampler.draw(keys, weighed, b.num_rows)[sizes > 0]
+            total = np.bincount(_text_number(keys), weighed, b.num_rows)[sizes > 0]
             lists = pa.ListArray.from_arrays(
                 np.arange(0, drawn.size + 1, BANDS * ROWS, dtype="int32"), drawn.reshape(-1))
             marks = pa.ListArray.from_arrays(lists.offsets, drawn.astype(np.int8).reshape(-1))
             yield pa.RecordBatch.from_arrays(
-                [b.column(0).filter(pa.array(sizes > 0)), lists, marks], ["id", "samples", "marks"])
+                [b.column(0).filter(pa.array(sizes > 0)), lists, marks, pa.array(total)], ["id", "samples", "marks", "weight"])
 
-    return texts.select("id", "text").mapInArrow(draw, "id long, samples array<int>, marks array<tinyint>")
+    return texts.select("id", "text").mapInArrow(draw, "id long, samples array<int>, marks array<tinyint>, weight double")
+
+
+def _linkable(marks: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """``marks`` of those ``texts`` that can be similar to another of them, with the weight that they ``share``.
+
+    What a text has in common with any other consists of shingles that at least two of the
+    texts hold. If these make up less than ``least`` of its weight, it has no link.
+    """
+    table = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in _few(batches):
+            keys, counts = shingles(*word_hashes(b.column(1)))
+            held = (keys & np.uint64((1 << _HASH_BITS) - 1)).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(held), b.column(0).take(pa.array(_text_number(keys))),
+                 pa.array(_weigh(keys, counts, table.value).astype("float32"))], ["shingle", "id", "alone"])
+
+    alone = texts.select("id", "text").mapInArrow(list_shingles, "shingle long, id long, alone float").groupBy("shingle").agg(
+        F.count("*").alias("texts"), F.min("id").alias("id"), F.min("alone").alias("alone")).where("texts = 1").groupBy(
+        "id").agg(F.sum("alone").alias("alone"))
+    # A little more, as the sums are rounded.
+    share = F.col("weight") * (1 + 1e-6) - F.coalesce("alone", F.lit(0))
+    return marks.join(texts.select("id"), "id", "left_semi").join(alone, "id", "left").select(
+        "id", "marks", "weight", share.alias("share")).where(F.col("share") >= least * F.col("weight"))
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -229,6 +258,44 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: flo
     return both.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
+def _similar_in_place(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """Like ``_similar``, for pairs of which many share texts and a ``place``.
+
+    A text moves once to each place, however many pairs it is in there.
+    """
+    table = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for held, wanted in zip(batch.column(0), batch.column(1), strict=True):
+                ids = held.values.field("id").to_numpy()
+                keys, counts = shingles(*word_hashes(held.values.field("text")))
+                weighed, number = _weigh(keys, counts, table.value), _text_number(keys)
+                total = np.bincount(number, weighed, len(ids))
+                terms, term = np.unique(keys & np.uint64((1 << _HASH_BITS) - 1), return_inverse=True)
+                begins = np.searchsorted(number, np.arange(len(ids) + 1))
+                sizes, order = np.diff(begins), np.argsort(ids)
+                a, b = (order[np.searchsorted(ids, wanted.values.field(end).to_numpy(), sorter=order)] for end in ("a", "b"))
+                for one in np.unique(a):
+                    own, others = slice(begins[one], begins[one + 1]), b[a == one]
+                    weight = np.zeros(len(terms))
+                    weight[term[own]] = weighed[own]
+                    n = sizes[others]
+                    at = np.repeat(begins[others] - np.cumsum(n) + n, n) + np.arange(n.sum())
+                    common = np.bincount(np.repeat(np.arange(len(others)), n), np.minimum(weighed[at], weight[term[at]]),
+                                         len(others))
+                    alike = others[common >= least * (total[one] + total[others] - common)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(alike), ids[one])), pa.array(ids[alike])], ["a", "b"])
+
+    pairs = _stored(pairs)
+    ends = pairs.select("place", F.explode(F.array("a", "b")).alias("id")).distinct()
+    held = texts.select("id", "text").join(_stored(ends), "id").groupBy("place").agg(
+        F.collect_list(F.struct("id", "text")).alias("held"))
+    return held.join(pairs.groupBy("place").agg(F.collect_list(F.struct("a", "b")).alias("wanted")), "place").select(
+        "held", "wanted").mapInArrow(verify, "a long, b long")
+
+
 def connect(links: DataFrame) -> DataFrame:
     """``id`` and ``class`` (the least id) of everything that the links ``a``, ``b`` join together.
 
@@ -262,72 +329,103 @@ def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
     return moved.unionByName(merged.join(classes, "id", "left_anti").select("id", F.col("least").alias("class")))
 
 
-def _agreeing(members: DataFrame, pivots: DataFrame, marks: DataFrame, least: float) -> DataFrame:
-    """Members ``b`` and pivots ``a`` of one band but two classes whose samples ``agree`` often enough.
+def _compared(rows: DataFrame, least: float) -> DataFrame:
+    """Texts ``a`` and ``b`` of two blocks ``x``, ``y`` and of two classes that can have a similarity of ``least``.
 
-    A band's pivots, at most ``PIVOTS``, travel as one value, so the join returns each
-    member once.
+    Their samples ``agree`` often enough, and what each shares with any text is enough as well.
     """
     samples, enough = BANDS * ROWS, _enough(least)
+    fields = ("id", "class", "weight", "share")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, classes, own, a, other, theirs = (
-                (c.flatten() if pa.types.is_list(c.type) else c).to_numpy(zero_copy_only=False) for c in batch.columns)
-            row = np.repeat(np.arange(batch.num_rows), batch.column(3).value_lengths().to_numpy())
-            agree = (own.reshape(-1, samples)[row] == theirs.reshape(-1, samples)).sum(1)
-            kept = (agree >= enough) & (classes[row] != other)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(a[kept]), pa.array(ids[row[kept]]), pa.array(agree[kept])], ["a", "b", "agree"])
-
-    packed = pivots.join(marks.withColumnRenamed("id", "a"), "a").groupBy("band").agg(
-        F.collect_list(F.struct("a", "other", "marks")).alias("p"))
-    return members.join(packed, "band").join(marks, "id").select(
-        "id", "class", "marks", "p.a", "p.other", F.flatten("p.marks").alias("theirs")).mapInArrow(
-        compare, "a long, b long, agree long")
+            for x, y, place in zip(*batch.columns, strict=True):
+                (i, ci, wi, si), (j, cj, wj, sj) = ([v.values.field(f).to_numpy() for f in fields] for v in (x, y))
+                mi, mj = (v.values.field("marks").flatten().to_numpy().reshape(-1, samples) for v in (x, y))
+                for lo in range(0, len(i), _TEXTS):
+                    part = slice(lo, lo + _TEXTS)
+                    common = np.minimum(si[part, None], sj)
+                    can = (common >= least * (wi[part, None] + wj - common)) & (ci[part, None] != cj)
+                    at, to = np.nonzero(can)
+                    agree = (mi[part][at] == mj[to]).sum(1)
+                    kept = agree >= enough
+                    if not kept.any():
+                        continue
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(i[part][at[kept]]), pa.array(j[to[kept]]), pa.array(agree[kept]),
+                         pa.repeat(place, int(kept.sum()))], ["a", "b", "agree", "place"])
+
+    return rows.select("x", "y", "place").mapInArrow(compare, "a long, b long, agree long, place long")
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """The texts of each band in ``blocks`` of about ``BLOCK``, each as one value."""
+    size = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    return members.join(size, "band").groupBy("band", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(
+        F.collect_list(F.struct("id", "class", "weight", "share", "marks")).alias("held"))
+
+
+def _with_pivots(members: DataFrame, least: float) -> DataFrame:
+    """Each text outside its band's largest class with the likest of ``PIVOTS`` texts inside it.
+
+    Those inside that share most of their weight are taken, as they are nearest to what the class has in common.
+    """
+    order = Window.partitionBy("band").orderBy(F.desc(F.col("share") / F.col("weight")), "id")
+    pivots = members.where("class = largest").withColumn("place", F.row_number().over(order)).where(
+        F.col("place") <= PIVOTS).groupBy("band").agg(
+        F.collect_list(F.struct("id", "class", "weight", "share", "marks")).alias("x"))
+    others = _blocks(members.where("class != largest")).select("band", F.col("held").alias("y"), F.col("band").alias("place"))
+    return _compared(others.join(pivots, "band"), least).groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a"))
+
+
+def _between_classes(members: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts of one band but two classes that can be similar; each pair of blocks is a ``place`` of its own."""
+    blocks = _blocks(members).checkpoint()
+    last = F.col("blocks") - 1
+    first = blocks.select("band", F.col("block").alias("low"), F.explode(F.sequence("block", last)).alias("high"),
+                          F.col("held").alias("x"))
+    second = blocks.select("band", F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("low"),
+                           F.col("block").alias("high"), F.col("held").alias("y"))
+    both = first.join(second, ["band", "low", "high"]).withColumn("place", F.xxhash64("band", "low", "high"))
+    return _compared(both, least).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "place").groupBy(
+        "a", "b").agg(F.min("place").alias("place"))
 
 
 def _search(banded: DataFrame, marks: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
     """The classes of all texts with a link to another of their ``band``.
 
     A first turn compares each band's texts with that of the least id, which settles
-    groups of copies however large. Two more compare the texts outside a band's largest
-    class with the likest of some texts inside it, which settles groups of near copies.
-    Each later turn looks at bands that still hold several classes, and compares up to
-    ``PIVOTS`` texts outside the band's largest class with those of other classes. They
-    then leave the band. In the end any two texts of a band were compared, by their
-    samples at least, or are in one class.
+    groups of copies however large. Of the bands that still hold several classes, texts
+    that share too little with all the others are left out. The next turn compares the texts
+    outside a band's largest class with the likest of some texts inside it, which settles
+    groups of near copies. The last one compares all that are still in different classes.
+    In the end any two texts of a band were compared, by their samples or by what they
+    share at least, or are in one class.
     """
     size = banded.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("a")).where("n > 1")
     left = banded.join(size.select("band", "a"), "band").checkpoint()
     pairs = left.where("a != id").select("a", F.col("id").alias("b")).distinct()
     links = _similar(_likely(pairs, marks, least), texts, weights, least).checkpoint()
-    left = left.select("band", "id")
     classes = _stored(connect(links))
-    turn = 0
-    while True:
-        known = left.join(classes, "id", "left").select("band", "id", F.coalesce("class", "id").alias("class"))
-        held = known.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band").agg(
-            F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
-        left = known.join(held.select("band", "largest"), "band").checkpoint()
-        inner = turn < 2
-        order = Window.partitionBy("band").orderBy(F.xxhash64("id", F.lit(turn)), "id")
-        pivots = left.where("class = largest" if inner else "class != largest").withColumn(
-            "place", F.row_number().over(order)).where(F.col("place") <= PIVOTS).select(
-            "band", F.col("id").alias("a"), F.col("class").alias("other")).checkpoint()
-        if pivots.isEmpty():
-            return classes
-        pairs = _agreeing(left.where("class != largest") if inner else left, pivots, marks, least)
-        if inner:
-            pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a"))
-        else:
-            left = left.join(pivots.select("band", F.col("a").alias("id")), ["band", "id"], "left_anti")
-        new = _similar(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-                       texts, weights, least).checkpoint()
+    left = _unsettled(left.select("band", "id"), classes).checkpoint()
+    members = _stored(left.select("id").distinct())
+    able = _linkable(marks, texts.join(members, "id", "left_semi"), weights, least).checkpoint()
+    left = left.select("band", "id").join(able, "id")
+    for compare, verify in ((_with_pivots, _similar), (_between_classes, _similar_in_place)):
+        left = _unsettled(left, classes).checkpoint()
+        new = verify(compare(left, least), texts, weights, least).checkpoint()
         if not new.isEmpty():
             classes = _stored(_joined(classes, new))
-        left = left.select("band", "id")
-        turn += 1
+        left = left.drop("class", "largest")
+    return classes
+
+
+def _unsettled(left: DataFrame, classes: DataFrame) -> DataFrame:
+    """The texts of bands that hold several classes, with their ``class`` and their band's ``largest``."""
+    known = left.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    held = known.groupBy("band", "class").agg(F.count("*").alias("n")).groupBy("band").agg(
+        F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes")).where("classes > 1")
+    return known.join(held.select("band", "largest"), "band")
 
 
 def _text_key() -> Column:
@@ -356,7 +454,7 @@ def _text_classes(docs: DataFrame, least: float) -> DataFrame:
     signatures = _signatures(texts, weights).checkpoint()
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
         k, F.slice("samples", k * ROWS + 1, F.lit(ROWS))))).alias("band")
-    classes = _search(signatures.select("id", band), signatures.select("id", "marks"), texts, weights, least)
+    classes = _search(signatures.select("id", band), signatures.select("id", "marks", "weight"), texts, weights, least)
     return texts.join(classes, "id", "left").select(
         "key", "doc_id", "rows", F.coalesce("class", "id").alias("class")).checkpoint()
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from lakeshift.llm import near_duplicates
 
 
@@ -25,3 +27,27 @@ def test_rows_with_repeated_or_missing_ids_keep_their_texts(spark):
         sizes.setdefault(r["class_id"], []).append(r["class_size"])
     assert all(len(s) == s[0] for s in sizes.values()) and sorted(map(len, sizes.values())) == [1, 1, 1, 1, 1, 2, 2, 3]
     assert {r["class_id"] for r in classes if r["doc_id"] in (4, 5)} == {4}
+
+
+def test_unlike_copies_of_one_text_are_compared_without_a_row_for_each_pair(spark, monkeypatch):
+    rng = random.Random(4)
+    base = text("w").split()
+    rows = []
+    for k in range(300):  # each with up to 40 words of its own
+        words = list(base)
+        for at in rng.sample(range(len(words)), k % 41):
+            words[at] = f"x{rng.randrange(1 << 40)}"
+        rows.append((k, " ".join(words)))
+    compared = []
+    verify = near_duplicates._similar
+    monkeypatch.setattr(
+        near_duplicates, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.classify(docs).collect()}
+    assert sum(compared[1:]) <= len(rows)  # after the first of each band
+
+    held = [{tuple(t.split()[i:i + 5]) for i in range(196)} for _, t in rows]
+    like = [(a, b) for a in range(300) for b in range(a) if len(held[a] & held[b]) >= 0.83 * len(held[a] | held[b])]
+    assert like and all(found[a] == found[b] for a, b in like)
+    unlike = [a for a in range(300) if all(len(held[a] & x) < 0.77 * len(held[a] | x) for b, x in enumerate(held) if a != b)]
+    assert unlike and all(found[a] == a for a in unlike)
