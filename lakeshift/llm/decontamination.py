@@ -85,13 +85,15 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, *kept: Column, words_ea
     shared_root(docs.sparkSession)
     wanted = phrases(items, words_each).checkpoint()
     # Rows may share a number: what is found for one is confirmed in the text of each.
-    number = F.coalesce("doc_id", F.lit(-1)).alias("number")
+    number = F.coalesce("doc_id", F.lit(-1))
     found = find_passages(docs.select(number.alias("doc_id"), "text"), wanted).join(_small(wanted), "phrase")
-    per_doc = found.groupBy(F.col("doc_id").alias("found_doc")).agg(F.sort_array(F.collect_list(F.struct(
-        "start", F.size("phrase").alias("length"), "phrase", "items"))).alias("found"))
+    per_doc = found.groupBy(F.col("doc_id").alias("_found_doc")).agg(F.sort_array(F.collect_list(F.struct(
+        "start", F.size("phrase").alias("length"), "phrase", "items"))).alias("_found"))
     words = terms(F.coalesce("text", F.lit("")))
-    rows = docs.select(F.struct(*kept).alias("kept"), number, "text").join(
-        per_doc, F.col("number") == F.col("found_doc"), "left").select("kept", words.alias("words"), "found")
+    # What is kept is put together after the join, so that a text moves once even if it is part of it.
+    rows = docs.withColumn("_number", number).join(
+        per_doc, F.col("_number") == F.col("_found_doc"), "left").select(
+        F.struct(*kept).alias("kept"), words.alias("words"), F.col("_found").alias("found"))
     exact = F.filter("found", lambda m: F.translate(F.array_join(F.slice(
         F.col("words"), m["start"] + 1, m["length"]), " "), UPPER, LOWER) == F.array_join(m["phrase"], " "))
     zero = F.struct(F.lit(0).alias("end"), F.lit(0).alias("hit"))
@@ -102,7 +104,7 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, *kept: Column, words_ea
                         (acc["hit"] + F.greatest(end - F.greatest(m["start"], acc["end"]), F.lit(0))).alias("hit"))
 
     rows = rows.select("kept", F.size("words").cast("long").alias("n_words"),
-                       F.coalesce(exact, F.array().cast(per_doc.schema["found"].dataType)).alias("found"))
+                       F.coalesce(exact, F.array().cast(per_doc.schema["_found"].dataType)).alias("found"))
     rows = rows.select("kept", F.explode(F.array(F.struct(
         "n_words", F.aggregate("found", zero, cover, lambda a: a["hit"].cast("long")).alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda m: m["items"])))).alias("items")))).alias("m"))
@@ -111,7 +113,8 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, *kept: Column, words_ea
 
 def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents in which no benchmark window occurs, with all their columns."""
-    return mark_contaminated(docs, items, F.struct("*").alias("row")).where("n_hit = 0").select("row.*")
+    row = F.struct(*(docs[f"`{name}`"] for name in docs.columns)).alias("row")
+    return mark_contaminated(docs, items, row).where("n_hit = 0").select("row.*")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
