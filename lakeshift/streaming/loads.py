@@ -93,7 +93,6 @@ def compact_batches(spark: SparkSession, table: str, path: str, partition_by: Se
             .where(S.partition_predicate(list(partition_by), keys) & (F.col(TIER) == NEW))
             .withColumn(TIER, F.lit(MERGED))
             .withColumn(BATCH, F.lit(f"{running_id:012d}"))
-            .checkpoint(eager=True)
         )
         S.write_partitions(spark, table, path, rows, layout)
         spark.createDataFrame(

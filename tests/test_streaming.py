@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 from lakeshift.sinks.tables import clear_prefix, write_partitions
 from lakeshift.streaming.loads import MERGED, NEW, TIER, append_batches
-from lakeshift.workspace import new_workspace
+from lakeshift.workspace import new_workspace, shared_root
 
 SCHEMA = "day string, v bigint"
 
@@ -23,6 +24,11 @@ def tiers(spark, name):
     return out
 
 
+def interim_copies(spark):
+    """The folders of rows that checkpoints have put aside so far."""
+    return set(Path(shared_root(spark).removeprefix("file:")).glob("rdd-*"))
+
+
 def test_clear_prefix_removes_only_matching_partitions(spark):
     ws = new_workspace(spark, "clear_prefix")
     name, path = ws.table("t"), ws.path("t")
@@ -57,3 +63,14 @@ def test_batches_merge_into_generations_and_replays_stay_exactly_once(spark):
     write(spark.createDataFrame(batches[2], SCHEMA), 2)
     assert rows(spark, name) == want
     assert tiers(spark, name)[("d1", NEW)] == 0
+
+
+def test_merging_batches_writes_their_rows_once(spark):
+    ws = new_workspace(spark, "merge_once")
+    write = append_batches(ws.table("log"), ws.path("log"), ["day"], compact_after=2)
+    before = interim_copies(spark)
+    write(spark.createDataFrame([("d1", 1), ("d2", 2)], SCHEMA), 0)
+    write(spark.createDataFrame([("d1", 3)], SCHEMA), 1)
+    assert interim_copies(spark) == before
+    assert rows(spark, ws.table("log")) == Counter([("d1", 1), ("d2", 2), ("d1", 3)])
+    assert tiers(spark, ws.table("log")) == Counter({("d1", MERGED): 1, ("d2", NEW): 1})
