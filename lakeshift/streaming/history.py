@@ -98,7 +98,6 @@ def _compact_seen_log(spark: SparkSession, t: HistoryStreamTables, needed: str |
         .where(F.col(DAY).isin(days) & (F.col(TIER) == NEW))
         .withColumn(TIER, F.lit(MERGED))
         .withColumn(BATCH, F.lit(batch))
-        .checkpoint(eager=True)
     )
     S.write_partitions(spark, t.log, t.log_path, rows, SEEN_LAYOUT)
     for d in days:
@@ -120,12 +119,11 @@ def _finish_compaction(spark: SparkSession, t: HistoryStreamTables, batch: str)
     return merged
 
 
-def _reopened_days(batch: DataFrame, last_closed: str | None) -> list[str]:
-    """The closed days whose history can read rows of ``batch``."""
+def _reopened_days(keys: list[str], last_closed: str | None) -> list[str]:
+    """The closed days whose history can read rows with these day ``keys``."""
     if not last_closed:
         return []
-    keys = batch.select(CHARGE_MODEL.action_day).where(F.col(CHARGE_MODEL.action_day) <= last_closed).distinct().collect()
-    return sorted({d for (key,) in keys for d in (key, T.day_shift(key, 1)) if d <= last_closed})
+    return sorted({d for key in keys for d in (key, T.day_shift(key, 1)) if d <= last_closed})
 
 
 def change_history_stream(
@@ -142,8 +140,8 @@ def change_history_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first_day = T.local_date(F.col(CHARGE_MODEL.action_time), offset)
-        batch_clock, batch_first = batch.agg(
-            F.max(CHARGE_MODEL.logged_at), F.min(first_day)
+        batch_clock, batch_first, batch_days = batch.agg(
+            F.max(CHARGE_MODEL.logged_at), F.min(first_day), F.collect_set(CHARGE_MODEL.action_day)
         ).first()
         if batch_clock is None:
             return
@@ -167,7 +165,7 @@ def change_history_stream(
         last_closable = (clock - dt.timedelta(hours=grace_hours) + dt.timedelta(hours=offset)).date() \
             - dt.timedelta(days=1)
         new = T.day_range(first.isoformat(), last_closable.isoformat()) if first <= last_closable else []
-        days = _reopened_days(batch, state["last_closed"]) + new
+        days = _reopened_days(batch_days, state["last_closed"]) + new
         if not days:
             return
         counts = calendar_counts(calendar, days)

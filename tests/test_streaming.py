@@ -6,7 +6,8 @@ from collections import Counter
 from pathlib import Path
 
 from lakeshift.sinks.tables import clear_prefix, write_partitions
-from lakeshift.streaming.loads import MERGED, NEW, TIER, append_batches
+from lakeshift.streaming import history
+from lakeshift.streaming.loads import BATCH, MERGED, NEW, TIER, append_batches
 from lakeshift.workspace import new_workspace, shared_root
 
 SCHEMA = "day string, v bigint"
@@ -74,3 +75,17 @@ def test_merging_batches_writes_their_rows_once(spark):
     assert interim_copies(spark) == before
     assert rows(spark, ws.table("log")) == Counter([("d1", 1), ("d2", 2), ("d1", 3)])
     assert tiers(spark, ws.table("log")) == Counter({("d1", MERGED): 1, ("d2", NEW): 1})
+
+
+def test_merging_the_seen_log_writes_its_rows_once(spark):
+    ws = new_workspace(spark, "seen_once")
+    name, path = ws.table("seen"), ws.path("seen")
+    df = spark.createDataFrame([("d1", NEW, "0", 1), ("d1", NEW, "1", 1), ("d2", NEW, "1", 2)],
+                               f"{history.DAY} string, {TIER} string, {BATCH} string, v bigint")
+    write_partitions(spark, name, path, df, history.SEEN_LAYOUT)
+    before = interim_copies(spark)
+    tables = history.HistoryStreamTables(name, path, "", "", "", "")
+    history._compact_seen_log(spark, tables, "d2", "2")
+    assert interim_copies(spark) == before
+    found = Counter(tuple(r) for r in spark.table(name).select(history.DAY, TIER, BATCH, "v").collect())
+    assert found == Counter({("d1", MERGED, "2", 1): 2, ("d2", NEW, "1", 2): 1})
