@@ -26,6 +26,8 @@ BANDS, ROWS = 12, 3
 PIVOTS = 32
 #: Texts of a band that travel as one value when all of them are compared with each other.
 BLOCK = 256
+#: What is known of a text in a band, next to the text: enough to rule out most others.
+MEMBER = ("id", "class", "weight", "share", "marks", "bands")
 #: Document frequencies are counted for this many groups of shingles, whatever the corpus size.
 GROUPS = 1 << 16
 #: The weight of a shingle that every text holds, next to 1 for the rarest, in steps of ``WEIGHT_STEP``.
@@ -214,7 +216,7 @@ def _linkable(marks: DataFrame, texts: DataFrame, weights: np.ndarray, least: fl
     # A little more, as the sums are rounded.
     share = F.col("weight") * (1 + 1e-6) - F.coalesce("alone", F.lit(0))
     return marks.join(texts.select("id"), "id", "left_semi").join(alone, "id", "left").select(
-        "id", "marks", "weight", share.alias("share")).where(F.col("share") >= least * F.col("weight"))
+        "id", "marks", "bands", "weight", share.alias("share")).where(F.col("share") >= least * F.col("weight"))
 
 
 def _stored(rows: DataFrame) -> DataFrame:
@@ -258,44 +260,6 @@ def _similar(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: flo
     return both.select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
-def _similar_in_place(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
-    """Like ``_similar``, for pairs of which many share texts and a ``place``.
-
-    A text moves once to each place, however many pairs it is in there.
-    """
-    table = texts.sparkSession.sparkContext.broadcast(weights)
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for held, wanted in zip(batch.column(0), batch.column(1), strict=True):
-                ids = held.values.field("id").to_numpy()
-                keys, counts = shingles(*word_hashes(held.values.field("text")))
-                weighed, number = _weigh(keys, counts, table.value), _text_number(keys)
-                total = np.bincount(number, weighed, len(ids))
-                terms, term = np.unique(keys & np.uint64((1 << _HASH_BITS) - 1), return_inverse=True)
-                begins = np.searchsorted(number, np.arange(len(ids) + 1))
-                sizes, order = np.diff(begins), np.argsort(ids)
-                a, b = (order[np.searchsorted(ids, wanted.values.field(end).to_numpy(), sorter=order)] for end in ("a", "b"))
-                for one in np.unique(a):
-                    own, others = slice(begins[one], begins[one + 1]), b[a == one]
-                    weight = np.zeros(len(terms))
-                    weight[term[own]] = weighed[own]
-                    n = sizes[others]
-                    at = np.repeat(begins[others] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    common = np.bincount(np.repeat(np.arange(len(others)), n), np.minimum(weighed[at], weight[term[at]]),
-                                         len(others))
-                    alike = others[common >= least * (total[one] + total[others] - common)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(alike), ids[one])), pa.array(ids[alike])], ["a", "b"])
-
-    pairs = _stored(pairs)
-    ends = pairs.select("place", F.explode(F.array("a", "b")).alias("id")).distinct()
-    held = texts.select("id", "text").join(_stored(ends), "id").groupBy("place").agg(
-        F.collect_list(F.struct("id", "text")).alias("held"))
-    return held.join(pairs.groupBy("place").agg(F.collect_list(F.struct("a", "b")).alias("wanted")), "place").select(
-        "held", "wanted").mapInArrow(verify, "a long, b long")
-
-
 def connect(links: DataFrame) -> DataFrame:
     """``id`` and ``class`` (the least id) of everything that the links ``a``, ``b`` join together.
 
@@ -329,66 +293,134 @@ def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
     return moved.unionByName(merged.join(classes, "id", "left_anti").select("id", F.col("least").alias("class")))
 
 
-def _compared(rows: DataFrame, least: float) -> DataFrame:
-    """Texts ``a`` and ``b`` of two blocks ``x``, ``y`` and of two classes that can have a similarity of ``least``.
+def _can_be_similar(x: dict[str, np.ndarray], y: dict[str, np.ndarray], least: float) -> tuple[np.ndarray, ...]:
+    """Places in ``x`` and ``y`` of texts of two classes that can have a similarity of ``least``, and how many samples agree.
 
-    Their samples ``agree`` often enough, and what each shares with any text is enough as well.
+    Their samples agree often enough, and what each shares with any text is enough as well.
     """
-    samples, enough = BANDS * ROWS, _enough(least)
-    fields = ("id", "class", "weight", "share")
+    found = []
+    for lo in range(0, len(x["id"]), _TEXTS):
+        own = {name: values[lo:lo + _TEXTS] for name, values in x.items()}
+        common = np.minimum(own["share"][:, None], y["share"])
+        can = (common >= least * (own["weight"][:, None] + y["weight"] - common)) & (own["class"][:, None] != y["class"])
+        at, to = np.nonzero(can)
+        agree = (own["marks"][at] == y["marks"][to]).sum(1)
+        kept = agree >= _enough(least)
+        found.append((at[kept] + lo, to[kept], agree[kept]))
+    return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for x, y, place in zip(*batch.columns, strict=True):
-                (i, ci, wi, si), (j, cj, wj, sj) = ([v.values.field(f).to_numpy() for f in fields] for v in (x, y))
-                mi, mj = (v.values.field("marks").flatten().to_numpy().reshape(-1, samples) for v in (x, y))
-                for lo in range(0, len(i), _TEXTS):
-                    part = slice(lo, lo + _TEXTS)
-                    common = np.minimum(si[part, None], sj)
-                    can = (common >= least * (wi[part, None] + wj - common)) & (ci[part, None] != cj)
-                    at, to = np.nonzero(can)
-                    agree = (mi[part][at] == mj[to]).sum(1)
-                    kept = agree >= enough
-                    if not kept.any():
-                        continue
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(i[part][at[kept]]), pa.array(j[to[kept]]), pa.array(agree[kept]),
-                         pa.repeat(place, int(kept.sum()))], ["a", "b", "agree", "place"])
-
-    return rows.select("x", "y", "place").mapInArrow(compare, "a long, b long, agree long, place long")
+
+def _fields(held: pa.StructArray) -> dict[str, np.ndarray]:
+    """The columns of ``MEMBER`` of some texts; those of several values for each text have a row for it."""
+    columns = {name: held.field(name) for name in MEMBER}
+    return {name: c.flatten().to_numpy().reshape(len(c), -1) if pa.types.is_list(c.type) else c.to_numpy()
+            for name, c in columns.items()}
 
 
 def _blocks(members: DataFrame) -> DataFrame:
     """The texts of each band in ``blocks`` of about ``BLOCK``, each as one value."""
     size = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     return members.join(size, "band").groupBy("band", "blocks", F.pmod(F.xxhash64("id"), "blocks").alias("block")).agg(
-        F.collect_list(F.struct("id", "class", "weight", "share", "marks")).alias("held"))
+        F.collect_list(F.struct(*MEMBER)).alias("held"))
 
 
-def _with_pivots(members: DataFrame, least: float) -> DataFrame:
-    """Each text outside its band's largest class with the likest of ``PIVOTS`` texts inside it.
+def _near_largest(members: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """Links of texts outside their band's largest class, each compared with the likest of ``PIVOTS`` texts inside it.
 
     Those inside that share most of their weight are taken, as they are nearest to what the class has in common.
     """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pivots, others in zip(*batch.columns, strict=True):
+                x, y = _fields(pivots.values), _fields(others.values)
+                at, to, agree = _can_be_similar(x, y, least)
+                order = np.lexsort((x["id"][at], agree, to))
+                last = order[np.append(np.diff(to[order]) != 0, True)[:len(order)]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x["id"][at[last]]), pa.array(y["id"][to[last]]), pa.array(agree[last])], ["a", "b", "agree"])
+
     order = Window.partitionBy("band").orderBy(F.desc(F.col("share") / F.col("weight")), "id")
     pivots = members.where("class = largest").withColumn("place", F.row_number().over(order)).where(
-        F.col("place") <= PIVOTS).groupBy("band").agg(
-        F.collect_list(F.struct("id", "class", "weight", "share", "marks")).alias("x"))
-    others = _blocks(members.where("class != largest")).select("band", F.col("held").alias("y"), F.col("band").alias("place"))
-    return _compared(others.join(pivots, "band"), least).groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a"))
+        F.col("place") <= PIVOTS).groupBy("band").agg(F.collect_list(F.struct(*MEMBER)).alias("pivots"))
+    likest = _blocks(members.where("class != largest")).join(pivots, "band").select("pivots", "held").mapInArrow(
+        choose, "a long, b long, agree long").groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a"))
+    return _similar(likest, texts, weights, least)
+
+
+def _first_shared(x: dict[str, np.ndarray], y: dict[str, np.ndarray], band: int, same: bool, least: float) -> tuple[np.ndarray, ...]:
+    """Places in two blocks of texts that can be similar and have ``band`` as the first in common, so each pair is found once."""
+    at, to, _ = _can_be_similar(x, y, least)
+    first = (x["bands"][at] == y["bands"][to]).argmax(1)
+    kept = x["bands"][at, first] == band
+    if same:
+        kept &= x["id"][at] < y["id"][to]
+    return at[kept], to[kept]
+
+
+def _between_classes(members: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """Links that join all texts of one band but two classes that are similar, directly or through each other.
+
+    Each two blocks of a band meet at a place of their own. Only texts that can be similar to another one there
+    move to it, once each, and only links between texts that no other link of the place joins leave it.
+    """
+    table = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for band, low, high, first, second in zip(*batch.columns, strict=True):
+                x, y = _fields(first.values), _fields(second.values)
+                at, to = _first_shared(x, y, band.as_py(), low == high, least)
+                ids = np.unique(np.append(x["id"][at], y["id"][to]))
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.repeat(v, len(ids)) for v in (band, low, high)), pa.array(ids)], ["band", "low", "high", "id"])
 
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for band, low, high, held in zip(*batch.columns, strict=True):
+                known, block = _fields(held.values), held.values.field("block").to_numpy()
+                sides = [np.flatnonzero(block == side.as_py()) for side in (low, high)]
+                at, to = _first_shared(*({n: v[side] for n, v in known.items()} for side in sides), band.as_py(), low == high, least)
+                a, b = _joining(held.values.field("text"), known["class"], sides[0][at], sides[1][to], table.value, least)
+                yield pa.RecordBatch.from_arrays([pa.array(known["id"][a]), pa.array(known["id"][b])], ["a", "b"])
 
-def _between_classes(members: DataFrame, least: float) -> DataFrame:
-    """All pairs of texts of one band but two classes that can be similar; each pair of blocks is a ``place`` of its own."""
     blocks = _blocks(members).checkpoint()
-    last = F.col("blocks") - 1
-    first = blocks.select("band", F.col("block").alias("low"), F.explode(F.sequence("block", last)).alias("high"),
+    first = blocks.select("band", F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"),
                           F.col("held").alias("x"))
     second = blocks.select("band", F.explode(F.sequence(F.lit(0).cast("long"), "block")).alias("low"),
                            F.col("block").alias("high"), F.col("held").alias("y"))
-    both = first.join(second, ["band", "low", "high"]).withColumn("place", F.xxhash64("band", "low", "high"))
-    return _compared(both, least).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "place").groupBy(
-        "a", "b").agg(F.min("place").alias("place"))
+    place = ["band", "low", "high"]
+    wanted = _stored(first.join(second, place).select(*place, "x", "y").mapInArrow(
+        choose, "band long, low long, high long, id long"))
+    known = blocks.select("band", "block", F.explode("held").alias("known")).select("band", "block", "known.*")
+    held = texts.select("id", "text").join(wanted, "id").join(known, ["band", "id"]).groupBy(*place).agg(
+        F.collect_list(F.struct("block", "text", *MEMBER)).alias("held"))
+    return held.mapInArrow(verify, "a long, b long")
+
+
+def _joining(texts: pa.Array, classes: np.ndarray, a: np.ndarray, b: np.ndarray, table: np.ndarray,
+             least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the pairs ``a``, ``b`` of ``texts`` that are similar and join two classes that no earlier pair joined."""
+    keys, counts = shingles(*word_hashes(texts))
+    weighed, number = _weigh(keys, counts, table), _text_number(keys)
+    total = np.bincount(number, weighed, len(texts))
+    terms, term = np.unique(keys & np.uint64((1 << _HASH_BITS) - 1), return_inverse=True)
+    begins = np.searchsorted(number, np.arange(len(texts) + 1))
+    sizes, classes, weight, found = np.diff(begins), classes.copy(), np.zeros(len(terms)), []
+    order = np.argsort(a, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(a[order])) + 1) if len(order) else []:
+        one, others = a[part[0]], b[part]
+        others = others[classes[others] != classes[one]]
+        own = slice(begins[one], begins[one + 1])
+        weight[term[own]] = weighed[own]
+        n = sizes[others]
+        at = np.repeat(begins[others] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        common = np.bincount(np.repeat(np.arange(len(others)), n), np.minimum(weighed[at], weight[term[at]]), len(others))
+        weight[term[own]] = 0
+        alike = others[common >= least * (total[one] + total[others] - common)]
+        joined, first = np.unique(classes[alike], return_index=True)
+        found += [(one, other) for other in alike[first]]
+        classes[np.isin(classes, joined)] = classes[one]
+    return tuple(np.array(found, np.int64).reshape(-1, 2).T)
 
 
 def _search(banded: DataFrame, marks: DataFrame, texts: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
@@ -411,9 +443,9 @@ def _search(banded: DataFrame, marks: DataFrame, texts: DataFrame, weights: np.n
     members = _stored(left.select("id").distinct())
     able = _linkable(marks, texts.join(members, "id", "left_semi"), weights, least).checkpoint()
     left = left.select("band", "id").join(able, "id")
-    for compare, verify in ((_with_pivots, _similar), (_between_classes, _similar_in_place)):
+    for links_of in (_near_largest, _between_classes):
         left = _unsettled(left, classes).checkpoint()
-        new = verify(compare(left, least), texts, weights, least).checkpoint()
+        new = links_of(left, texts, weights, least).checkpoint()
         if not new.isEmpty():
             classes = _stored(_joined(classes, new))
         left = left.drop("class", "largest")
@@ -452,9 +484,10 @@ def _text_classes(docs: DataFrame, least: float) -> DataFrame:
         texts = docs.sparkSession.read.parquet(f"{path}-once")
     weights = shingle_weights(texts)
     signatures = _signatures(texts, weights).checkpoint()
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
-        k, F.slice("samples", k * ROWS + 1, F.lit(ROWS))))).alias("band")
-    classes = _search(signatures.select("id", band), signatures.select("id", "marks", "weight"), texts, weights, least)
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
+        k, F.slice("samples", k * ROWS + 1, F.lit(ROWS)))).alias("bands")
+    classes = _search(signatures.select("id", F.explode(bands).alias("band")),
+                      signatures.select("id", "marks", bands, "weight"), texts, weights, least)
     return texts.join(classes, "id", "left").select(
         "key", "doc_id", "rows", F.coalesce("class", "id").alias("class")).checkpoint()
 

@@ -51,3 +51,19 @@ def test_unlike_copies_of_one_text_are_compared_without_a_row_for_each_pair(spar
     assert like and all(found[a] == found[b] for a, b in like)
     unlike = [a for a in range(300) if all(len(held[a] & x) < 0.77 * len(held[a] | x) for b, x in enumerate(held) if a != b)]
     assert unlike and all(found[a] == a for a in unlike)
+
+
+def test_unlike_texts_of_one_band_leave_no_row_for_each_pair(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(200)]
+    rows = []
+    for k in range(400):  # made up: each replaces a stretch of its own, which half of the texts share with one other
+        words, at = list(base), rng.randrange(180)
+        own = random.Random(k // 2 if k % 4 < 2 else k)
+        words[at:at + 20] = [f"x{own.randrange(1 << 40)}" for _ in range(20)]
+        rows.append((k, " ".join(words)))
+    put_aside = []
+    store = near_duplicates._stored
+    monkeypatch.setattr(near_duplicates, "_stored", lambda some: put_aside.append(some.count()) or store(some))
+    near_duplicates.classify(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert max(put_aside) <= near_duplicates.BANDS * 2 * len(rows)
