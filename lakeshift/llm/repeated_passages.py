@@ -244,7 +244,9 @@ class RunLengthIndex:
 #: What is known of a piece, next to its text: the document's id and the hash of its text, and its place there.
 PIECE = {"anchor": np.uint32, "hash": np.uint64, "doc_id": np.int64, "text_key": np.uint32, "begin": np.int32, "size": np.int32}
 _PACKED = "group int, " + ", ".join(f"{name} binary" for name in PIECE)
-_SPANS = "doc_id long, text_key long, begins array<int>, ends array<int>"
+#: Where a piece to be removed or indexed is; only the latter have an anchor.
+PLACE = {"doc_id": np.int64, "text_key": np.uint32, "begin": np.int32, "size": np.int32, "anchor": np.int64}
+_PLACES = "bucket int, open boolean, " + ", ".join(f"{name} binary" for name in PLACE)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -252,13 +254,13 @@ def _pack(values: np.ndarray) -> bytes:
     return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
 
-def _unpack(table: pa.Table) -> dict[str, np.ndarray]:
+def _unpack(table: pa.Table, kinds: dict[str, type]) -> dict[str, np.ndarray]:
     def values(name: str, kind: type) -> np.ndarray:
         size = np.dtype(kind).itemsize
         some = [np.frombuffer(packed, np.uint8).reshape(size, -1).T for packed in table.column(name).to_pylist()]
         return np.ascontiguousarray(np.concatenate([np.zeros((0, size), np.uint8), *some])).view(kind).reshape(-1)
 
-    return {name: values(name, kind) for name, kind in PIECE.items()}
+    return {name: values(name, kind) for name, kind in kinds.items()}
 
 
 def _by_group(pieces: dict[str, np.ndarray], group: np.ndarray) -> Iterator[tuple[int, dict[str, np.ndarray], np.ndarray]]:
@@ -275,14 +277,55 @@ def merge_spans(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return begins[opens], reached[np.append(opens[1:], True)[:len(begins)]]
 
 
-def _listed_spans(doc_id: np.ndarray, text_key: np.ndarray, begin: np.ndarray, end: np.ndarray) -> list[dict]:
-    order = np.lexsort((text_key, doc_id))
-    changes = (np.diff(doc_id[order]) != 0) | (np.diff(text_key[order]) != 0)
-    out = []
-    for part in np.split(order, np.flatnonzero(changes) + 1) if len(order) else []:
-        begins, ends = merge_spans(begin[part], end[part])
-        out.append({"doc_id": int(doc_id[part[0]]), "text_key": int(text_key[part[0]]), "begins": begins, "ends": ends})
-    return out
+def _numbered(places: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each place's text, and for each text one of its places."""
+    order = np.lexsort((places["text_key"], places["doc_id"]))
+    heads = np.append(True, (np.diff(places["doc_id"][order]) != 0) | (np.diff(places["text_key"][order]) != 0))[:len(order)]
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(heads) - 1
+    return number, order[heads]
+
+
+def _merged(places: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The bytes that ``places`` cover, as places that neither overlap nor touch."""
+    number, some = _numbered(places)
+    begins = (number << 32) + places["begin"]  # texts lie far apart
+    begins, ends = merge_spans(begins, begins + places["size"])
+    of = some[begins >> 32]
+    return {"doc_id": places["doc_id"][of], "text_key": places["text_key"][of],
+            "begin": (begins & 0xFFFFFFFF).astype(np.int32), "size": (ends - begins).astype(np.int32)}
+
+
+def _by_bucket(places: dict[str, np.ndarray], buckets: int) -> list[dict]:
+    """``places`` in one row for each bucket of texts, rather than for each text."""
+    bucket = (_mixed(places["doc_id"].astype(np.uint64)) % _U(buckets)).astype(np.int64)
+    return [{"bucket": number, "open": "anchor" in some, "anchor": b""} | {n: _pack(v) for n, v in some.items()}
+            for number, some, _ in _by_group(places, bucket)]
+
+
+def _place_table(rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, pa.schema(
+        [("bucket", pa.int32()), ("open", pa.bool_()), *((name, pa.binary()) for name in PLACE)]))
+
+
+def _by_text(places: DataFrame) -> DataFrame:
+    """One row for each text, with its places as lists."""
+    def gather(table: pa.Table) -> pa.Table:
+        held = _unpack(table, PLACE)
+        anchored = len(held["anchor"]) > 0
+        held = held if anchored else _merged(held)
+        number, some = _numbered(held)
+        order = np.lexsort((held["begin"], number))
+        offsets = pa.array(np.append(0, np.cumsum(np.bincount(number))), pa.int32())
+        begins, ends = (pa.ListArray.from_arrays(offsets, pa.array(v[order], pa.int32()))
+                        for v in (held["begin"], held["begin"] + held["size"]))
+        anchors = pa.ListArray.from_arrays(offsets, pa.array(held["anchor"][order])) if anchored else pa.nulls(
+            len(some), pa.list_(pa.int64()))
+        return pa.table({"doc_id": held["doc_id"][some], "text_key": held["text_key"][some].astype(np.int64),
+                         "begins": begins, "ends": ends, "anchors": anchors})
+
+    return places.groupBy("bucket").applyInArrow(
+        gather, "doc_id long, text_key long, begins array<int>, ends array<int>, anchors array<long>")
 
 
 def _deal(texts: DataFrame, reach: int, common: np.ndarray, groups: int) -> DataFrame:
@@ -326,27 +369,24 @@ def _shares_side(pieces: dict[str, np.ndarray], shift: np.uint64) -> np.ndarray:
     return shares & (side > 0)
 
 
-def _settle(table: pa.Table) -> pa.Table:
-    """Spans of a group's pieces that an earlier document has, and, with their ``anchors``, the pieces to be indexed."""
-    whole = np.array([len(h) > 0 for h in table.column("hash").to_pylist()])
-    known, new = _unpack(table.filter(pa.array(~whole))), _unpack(table.filter(pa.array(whole)))
-    order = np.lexsort((new["doc_id"], new["hash"], new["anchor"]))
-    new = {name: values[order] for name, values in new.items()}
-    anchors = np.append(True, np.diff(new["anchor"]) != 0)[:len(order)]
-    hashes = anchors | np.append(True, np.diff(new["hash"]) != 0)[:len(order)]
-    settled = new["doc_id"] > new["doc_id"][hashes][np.cumsum(hashes) - 1]
-    open_ = ~settled & (_shares_side(new, _U(8)) | _shares_side(new, _U(0)))
-    doc_id, text_key, begin, size = (np.append(known[n], new[n][settled]) for n in ("doc_id", "text_key", "begin", "size"))
-    rows = [row | {"anchors": None} for row in _listed_spans(doc_id, text_key, begin, begin + size)]
-    left = {name: values[open_] for name, values in new.items()}
-    group = table.column("group")[0].as_py()
-    texts = np.unique(np.stack([left["doc_id"], left["text_key"]], 1), axis=0, return_inverse=True)[1].reshape(-1)
-    for _, some, _ in _by_group(left, texts):
-        rows.append({"doc_id": int(some["doc_id"][0]), "text_key": int(some["text_key"][0]), "begins": some["begin"],
-                     "ends": some["begin"] + some["size"], "anchors": (some["anchor"].astype(np.int64) << 31) | group})
-    return pa.Table.from_pylist(rows, pa.schema([
-        ("doc_id", pa.int64()), ("text_key", pa.int64()), ("begins", pa.list_(pa.int32())),
-        ("ends", pa.list_(pa.int32())), ("anchors", pa.list_(pa.int64()))]))
+def _settle(buckets: int):
+    """Find a group's pieces that an earlier document has and, with their anchors, those to be indexed."""
+    def settle(table: pa.Table) -> pa.Table:
+        whole = np.array([len(h) > 0 for h in table.column("hash").to_pylist()])
+        known, new = (_unpack(table.filter(pa.array(some)), PIECE) for some in (~whole, whole))
+        order = np.lexsort((new["doc_id"], new["hash"], new["anchor"]))
+        new = {name: values[order] for name, values in new.items()}
+        anchors = np.append(True, np.diff(new["anchor"]) != 0)[:len(order)]
+        hashes = anchors | np.append(True, np.diff(new["hash"]) != 0)[:len(order)]
+        settled = new["doc_id"] > new["doc_id"][hashes][np.cumsum(hashes) - 1]
+        open_ = ~settled & (_shares_side(new, _U(8)) | _shares_side(new, _U(0)))
+        names = ("doc_id", "text_key", "begin", "size")
+        gone = {n: np.append(known[n], new[n][settled]) for n in names}
+        left = {n: new[n][open_] for n in names}
+        left["anchor"] = (new["anchor"][open_].astype(np.int64) << 31) | table.column("group")[0].as_py()
+        return _place_table(_by_bucket(gone, buckets) + _by_bucket(left, buckets))
+
+    return settle
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -385,7 +425,7 @@ def _worth_indexing(pieces: list[bytes], doc_id: np.ndarray, reach: int) -> np.n
     return worth
 
 
-def _match(reach: int):
+def _match(reach: int, buckets: int):
     """Index a group's open pieces, some anchors at a time, and mark what an earlier document holds."""
     def match(table: pa.Table) -> pa.Table:
         anchor, doc_id, text_key, begin = (
@@ -405,9 +445,10 @@ def _match(reach: int):
             place = np.concatenate([begin[k] + np.arange(len(f)) for k, f in zip(part, firsts, strict=True)])
             marked = np.concatenate(firsts) < doc_id[owner]
             owner, place = owner[marked], place[marked]
-            out += _listed_spans(doc_id[owner], text_key[owner], place, place + reach)
-        return pa.Table.from_pylist(out, pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), (
-            "begins", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))]))
+            out.append(_merged({"doc_id": doc_id[owner], "text_key": text_key[owner].astype(np.uint32), "begin": place,
+                                "size": np.full(len(place), reach)}))
+        found = {name: np.concatenate([some[name] for some in out]) for name in out[0]} if out else None
+        return _place_table(_by_bucket(found, buckets) if found else [])
 
     return match
 
@@ -440,17 +481,12 @@ def remove_repeats(docs: DataFrame, *, reach: int = 50) -> DataFrame:
     texts = rows.where("doc_id IS NOT NULL AND text IS NOT NULL")
     common, seeds = _common_seeds(texts)
     groups = seeds // (GROUP * 16) + 1
-    found = _deal(texts, reach, common, groups).groupBy("group").applyInArrow(
-        _settle, f"{_SPANS}, anchors array<long>").checkpoint()
-
-    flat = lambda name: F.flatten(F.collect_list(name)).alias(name)
-    places = found.where("anchors IS NOT NULL").groupBy("doc_id", "text_key").agg(*map(flat, ("begins", "ends", "anchors")))
-    pieces = texts.join(places, ["doc_id", "text_key"]).select(
+    found = _deal(texts, reach, common, groups).groupBy("group").applyInArrow(_settle(groups), _PLACES).checkpoint()
+    pieces = texts.join(_by_text(found.where("open")), ["doc_id", "text_key"]).select(
         "doc_id", "text_key", "text", "begins", "ends", "anchors").mapInArrow(
         _cut, "group int, anchor array<long>, doc_id array<long>, text_key array<long>, begin array<long>, piece array<binary>")
-    matched = pieces.groupBy("group").applyInArrow(_match(reach), _SPANS)
-    spans = found.where("anchors IS NULL").drop("anchors").unionByName(matched).groupBy("doc_id", "text_key").agg(
-        *map(flat, ("begins", "ends")))
+    matched = pieces.groupBy("group").applyInArrow(_match(reach, groups), _PLACES)
+    spans = _by_text(found.where("NOT open").unionByName(matched)).drop("anchors")
     none = F.lit(None).cast("array<int>")
     others = rows.where("doc_id IS NULL OR text IS NULL").select("doc_id", "text", none.alias("begins"), none.alias("ends"))
     return texts.join(spans, ["doc_id", "text_key"], "left").select("doc_id", "text", "begins", "ends").union(others).mapInArrow(

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from lakeshift.llm import repeated_passages
 from lakeshift.llm.repeated_passages import RunLengthIndex, merge_spans, remove_repeats
 
 NONE = np.iinfo(np.int64).max
@@ -52,6 +53,18 @@ def test_what_is_kept_equals_brute_force(spark):
         assert all(r.n_bytes - len(r.kept) == sum(r.ends) - sum(r.begins) for r in got)
 
 
+def test_spans_leave_a_group_of_anchors_together(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "GROUP", 3600)  # about 20 groups
+    line = " ".join(f"word{k}" for k in range(300))
+    docs = spark.createDataFrame([(k, f"{k} {line}") for k in range(400)], "doc_id long, text string")
+    put_aside = []
+    checkpoint = type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda rows, *a: put_aside.append(checkpoint(rows, *a)) or put_aside[-1])
+    kept = {r.doc_id: len(r.kept) for r in remove_repeats(docs).collect()}
+    assert kept[0] == len(line) + 2 and all(kept[k] <= 4 for k in range(1, 400))
+    assert sum(rows.count() for rows in put_aside) < 2000  # fewer than a row for each text and group
+
+
 def test_an_empty_table_gives_none(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
